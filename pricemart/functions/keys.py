@@ -39,3 +39,11 @@ def round_half_up(c: Column | str, places: int) -> Column:
 def cents_to_dollars(c: Column | str, places: int = 3) -> Column:
     """Cents per litre to dollars per litre, rounded half up: decimal(12,3)."""
     return F.round(_col(c) / F.lit(100), places)
+
+
+def surrogate_key_sql(*cols: str) -> str:
+    """The same key as ``surrogate_key`` written as SQL text (for DuckDB checks)."""
+    parts = ", ".join(
+        f"coalesce(nullif(CAST({c} AS VARCHAR), ''), '{NULL_KEY_PART}')" for c in cols
+    )
+    return f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))"

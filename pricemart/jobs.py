@@ -10,11 +10,14 @@ DataFrame; jobs that persist state write below the shared folder named by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.plans import quality, reports
+from pricemart.plans import lookups, quality, reports, requests, staging
 from pricemart.plans.warehouse import WarehouseModels
 from pricemart.session import ensure_utc
+from pricemart.sources.tables import read_table
 
 
 def _models(spark: SparkSession, root: str) -> WarehouseModels:
@@ -165,3 +168,73 @@ def update_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_report(_models(spark, root).staged_prices)
+
+
+# Lookups ---------------------------------------------------------------------------
+
+# Default lookup parameters of the scheduled jobs.
+CHANGES_SINCE = dt.datetime(2026, 5, 10, 0, 0, 0)
+WATCHED_STATIONS = ("112", "1000", "2000", "2001", "2002")
+NEARBY_POINT = (-33.8688, 151.2093)
+
+
+def current_prices(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.current_prices(_models(spark, root).staged_prices)
+
+
+def price_changes(spark: SparkSession, root: str, since: dt.datetime = CHANGES_SINCE) -> DataFrame:
+    return lookups.price_changes(_models(spark, root).staged_prices, since)
+
+
+def station_prices(spark: SparkSession, root: str, codes=WATCHED_STATIONS) -> DataFrame:
+    return lookups.station_prices(lookups.current_prices(_models(spark, root).staged_prices), codes)
+
+
+def nearby_prices(
+    spark: SparkSession,
+    root: str,
+    fuel: str = "E10",
+    point: tuple[float, float] = NEARBY_POINT,
+    radius_km: float = 5.0,
+    ascending: bool = True,
+) -> DataFrame:
+    m = _models(spark, root)
+    current = lookups.current_prices(m.staged_prices)
+    return lookups.nearby_prices(current, m.staged_stations, fuel, point[0], point[1], radius_km, ascending)
+
+
+def location_prices(
+    spark: SparkSession, root: str, fuel: str = "E10", location: str = "2000", ascending: bool = True
+) -> DataFrame:
+    m = _models(spark, root)
+    current = lookups.current_prices(m.staged_prices)
+    return lookups.location_prices(current, m.staged_stations, fuel, location, ascending)
+
+
+def answer_station_requests(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return requests.answer_station_requests(
+        read_table(spark, root, "price_requests"), stage_prices_of(spark, root)
+    )
+
+
+def answer_nearby_requests(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return requests.answer_nearby_requests(
+        read_table(spark, root, "price_requests"),
+        stage_prices_of(spark, root),
+        read_table(spark, root, "station_loads"),
+    )
+
+
+def answer_location_requests(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return requests.answer_location_requests(
+        read_table(spark, root, "price_requests"),
+        stage_prices_of(spark, root),
+        read_table(spark, root, "station_loads"),
+    )
+
+
+def stage_prices_of(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stage_prices(read_table(spark, root, "price_loads"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import cents_to_dollars
 from pricemart.operators.latest import latest_per_key
-from pricemart.plans.staging import valid_prices
+from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, valid_prices
 
 DAILY_KEY = ["station_code", "fuel_type", "price_date"]
 
@@ -77,3 +77,38 @@ def attach_stations(latest: DataFrame, staged_stations: DataFrame) -> DataFrame:
 def daily_prices(staged_prices: DataFrame, staged_stations: DataFrame) -> DataFrame:
     """The daily table: one row per known station code, fuel and price date."""
     return attach_stations(latest_daily_observations(staged_prices), staged_stations)
+
+
+# DuckDB statement of the daily table, used to check the Spark model. Among
+# repeated station codes it takes the smallest attribute tuple (NULL first), as
+# the model.
+DAILY_PRICES_SQL = f"""
+WITH ss AS ({STAGE_STATIONS_SQL}),
+sp AS ({STAGE_PRICES_SQL}),
+st AS (
+  SELECT station_code,
+         arg_min(struct_pack(brand := brand, station_name := station_name, address := address,
+                             latitude := latitude, longitude := longitude),
+                 (brand IS NOT NULL, coalesce(brand, ''), station_name IS NOT NULL,
+                  coalesce(station_name, ''), address IS NOT NULL, coalesce(address, ''),
+                  latitude IS NOT NULL, coalesce(latitude, 0), longitude IS NOT NULL,
+                  coalesce(longitude, 0))) AS s
+  FROM ss WHERE station_code IS NOT NULL GROUP BY station_code
+),
+v AS (
+  SELECT *, CAST(last_updated AS DATE) AS price_date FROM sp
+  WHERE price > 0 AND last_updated IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY station_code, fuel_type, price_date
+                               ORDER BY last_updated DESC, price DESC) AS rn
+  FROM v
+)
+SELECT r.station_code, r.fuel_type, r.price,
+       CAST(round(r.price * 0.01, 3) AS DECIMAL(12,3)) AS price_per_litre_aud,
+       r.last_updated, st.s.brand AS brand, st.s.station_name AS station_name,
+       st.s.address AS address, st.s.latitude AS latitude, st.s.longitude AS longitude,
+       r.price_date
+FROM r JOIN st ON r.station_code = st.station_code
+WHERE r.rn = 1
+"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions import surrogate_key, trim_spaces
+from pricemart.functions.keys import surrogate_key_sql
 from pricemart.operators.joins import checked_broadcast
+from pricemart.plans.daily import DAILY_PRICES_SQL
+from pricemart.plans.staging import STAGE_STATIONS_SQL
 
 # Labels given to a station whose brand matches no registry entry.
 UNMATCHED_CONFIDENCE = "UNMATCHED"
@@ -151,3 +154,51 @@ def fact_prices(daily: DataFrame) -> DataFrame:
         "price_date",
         "price_per_litre_aud",
     )
+
+
+# DuckDB statements of the marts, used to check the Spark models.
+ENRICH_STATIONS_SQL = f"""
+WITH ss AS ({STAGE_STATIONS_SQL}),
+d AS (SELECT DISTINCT station_code, station_name, brand FROM ss)
+SELECT d.station_code, d.station_name, d.brand, r.abn,
+       r.entity_name AS abr_entity_name, r.entity_type AS abr_entity_type,
+       coalesce(r.match_confidence, '{UNMATCHED_CONFIDENCE}') AS abr_match_confidence,
+       coalesce(r.match_method, '{UNMATCHED_METHOD}') AS abr_match_method,
+       coalesce(r.is_verified_via_live_abr_api, false) AS abr_is_verified_via_live_abr_api
+FROM d LEFT JOIN brand_register r ON lower(trim(d.brand, ' ')) = lower(trim(r.brand, ' '))
+"""
+
+DIM_STATION_SQL = f"""
+WITH ss AS ({STAGE_STATIONS_SQL}),
+e AS ({ENRICH_STATIONS_SQL})
+SELECT {surrogate_key_sql("ss.station_code")} AS station_key, ss.station_code, ss.station_name,
+       ss.brand, ss.address, ss.latitude, ss.longitude, e.abn, e.abr_entity_name,
+       e.abr_entity_type, e.abr_match_confidence, e.abr_match_method,
+       e.abr_is_verified_via_live_abr_api
+FROM ss LEFT JOIN e ON ss.station_code = e.station_code
+"""
+
+DIM_FUEL_TYPE_SQL = f"""
+SELECT {surrogate_key_sql("fueltype_code")} AS fueltype_key, fueltype_code, fueltype_name,
+       product_category
+FROM fuel_codes
+"""
+
+DIM_DATE_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL})
+SELECT CAST(strftime(price_date, '%Y%m%d') AS INTEGER) AS date_key, price_date,
+       CAST(year(price_date) AS INTEGER) AS year, CAST(month(price_date) AS INTEGER) AS month,
+       strftime(price_date, '%b') AS month_name, strftime(price_date, '%Y-%m') AS year_month,
+       CAST(day(price_date) AS INTEGER) AS day_of_month, strftime(price_date, '%a') AS day_name,
+       isodow(price_date) IN (6, 7) AS is_weekend
+FROM (SELECT DISTINCT price_date FROM daily)
+"""
+
+FACT_PRICES_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL})
+SELECT {surrogate_key_sql("station_code", "fuel_type", "price_date")} AS price_key,
+       CAST(strftime(price_date, '%Y%m%d') AS INTEGER) AS date_key, station_code,
+       {surrogate_key_sql("station_code")} AS station_key,
+       {surrogate_key_sql("fuel_type")} AS fueltype_key, price_date, price_per_litre_aud
+FROM daily
+"""

@@ -94,11 +94,13 @@ def _known_codes(staged_stations: DataFrame) -> DataFrame:
     )
 
 
-REJECT_REASON = (
-    F.when(F.col("price").isNull() | (F.col("price") <= 0), F.lit("bad_price"))
-    .when(F.col("_last_updated").isNull(), F.lit("bad_timestamp"))
-    .when(F.col("_known").isNull(), F.lit("unknown_station"))
-)
+def reject_reason(price: str = "price", last_updated: str = "_last_updated", known: str = "_known") -> F.Column:
+    """The first failing check of a price row, or NULL when it passes."""
+    return (
+        F.when(F.col(price).isNull() | (F.col(price) <= 0), F.lit("bad_price"))
+        .when(F.col(last_updated).isNull(), F.lit("bad_timestamp"))
+        .when(F.col(known).isNull(), F.lit("unknown_station"))
+    )
 
 
 def classify_prices(raw_prices: DataFrame, staged_stations: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def classify_prices(raw_prices: DataFrame, staged_stations: DataFrame) -> DataFr
         parse_wallclock("lastupdated").alias("_last_updated"),
     )
     joined = staged.join(_known_codes(staged_stations), F.col("_station_code") == F.col("_known_code"), "left")
-    return joined.select(*raw_prices.columns, REJECT_REASON.alias("reason"))
+    return joined.select(*raw_prices.columns, reject_reason().alias("reason"))
 
 
 def price_rejects(raw_prices: DataFrame, staged_stations: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import postcode_of, round_half_up
 from pricemart.operators.joins import checked_broadcast
+from pricemart.plans.marts import DIM_DATE_SQL, DIM_FUEL_TYPE_SQL, DIM_STATION_SQL, FACT_PRICES_SQL
 
 # Upper bound on rows of a lookup broadcast by hint.
 DIMENSION_BROADCAST_ROWS = 100_000
@@ -233,3 +234,75 @@ def fuel_price_quantiles(daily: DataFrame, fuel_codes: DataFrame, accuracy: int
         "observations",
         *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p10", "p50", "p90"])],
     )
+
+
+# DuckDB statements of the reports, used to check the Spark models. DuckDB
+# averages decimals as doubles, so means are taken exactly in thousandths:
+# round-half-up of s/n is (2s + n) // 2n for the non-negative sums here.
+def _avg3_sql(x: str) -> str:
+    return (
+        f"CAST((2 * sum(CAST({x} * 1000 AS BIGINT)) + count({x})) // (2 * count({x})) * 0.001 "
+        "AS DECIMAL(13,3))"
+    )
+
+
+_STAR_SQL = f"""
+fact AS ({FACT_PRICES_SQL}),
+dd AS ({DIM_DATE_SQL}),
+df AS ({DIM_FUEL_TYPE_SQL}),
+ds AS ({DIM_STATION_SQL})
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH {_STAR_SQL}
+SELECT f.price_date, dd.year_month, df.fueltype_name, df.product_category, ds.brand,
+       count(DISTINCT f.station_key) AS station_count, {_avg3_sql("f.price_per_litre_aud")} AS avg_price,
+       min(f.price_per_litre_aud) AS lowest_price, max(f.price_per_litre_aud) AS highest_price
+FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
+JOIN ds ON f.station_key = ds.station_key
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+PRICE_MOVEMENT_SQL = f"""
+WITH {_STAR_SQL},
+d AS (
+  SELECT f.price_date, df.fueltype_name, {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+  FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
+  GROUP BY 1, 2
+),
+m AS (
+  SELECT *, lag(avg_price) OVER (PARTITION BY fueltype_name ORDER BY price_date) AS prev_avg_price FROM d
+),
+k AS (
+  SELECT *, CAST((avg_price - prev_avg_price) * 1000 AS BIGINT) AS dn,
+         CAST(prev_avg_price * 1000 AS BIGINT) AS pn FROM m
+)
+SELECT price_date, fueltype_name, avg_price, prev_avg_price,
+       CAST(avg_price - prev_avg_price AS DECIMAL(15,3)) AS price_movement,
+       CASE WHEN pn IS NULL OR pn = 0 THEN NULL
+            ELSE CAST(sign(dn) * ((2 * abs(dn) * 10000 + abs(pn)) // (2 * abs(pn))) * sign(pn) * 0.01
+                      AS DECIMAL(21,2)) END AS price_movement_pct
+FROM k
+"""
+
+BRAND_COVERAGE_SQL = f"""
+WITH {_STAR_SQL}
+SELECT ds.brand, count(DISTINCT f.station_key) AS station_count,
+       count(DISTINCT f.fueltype_key) AS fuel_types_offered,
+       {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+FROM fact f JOIN ds ON f.station_key = ds.station_key JOIN df ON f.fueltype_key = df.fueltype_key
+WHERE f.price_date = (SELECT max(price_date) FROM fact)
+GROUP BY 1
+"""
+
+CHEAPEST_STATIONS_SQL = f"""
+WITH {_STAR_SQL},
+j AS (
+  SELECT df.fueltype_name, ds.station_name, ds.brand, ds.address, f.price_per_litre_aud
+  FROM fact f JOIN df ON f.fueltype_key = df.fueltype_key JOIN ds ON f.station_key = ds.station_key
+  JOIN dd ON f.date_key = dd.date_key
+  WHERE f.price_date = (SELECT max(price_date) FROM fact)
+)
+SELECT * FROM j
+WHERE price_per_litre_aud = (SELECT min(price_per_litre_aud) FROM j j2 WHERE j2.fueltype_name = j.fueltype_name)
+"""

@@ -61,3 +61,33 @@ def stage_prices(raw: DataFrame) -> DataFrame:
 def valid_prices(staged: DataFrame) -> DataFrame:
     """Observations that can set a price: positive price and a parsed time."""
     return staged.where((F.col("price") > 0) & F.col("last_updated").isNotNull())
+
+
+# DuckDB statements of the staged tables over the raw tables, used to check
+# the Spark models on the same files.
+STAGE_STATIONS_SQL = r"""
+SELECT trim(stationid, ' ') AS station_id,
+       trim(code, ' ') AS station_code,
+       trim(brand, ' ') AS brand,
+       trim(brandid, ' ') AS brand_id,
+       trim(name, ' ') AS station_name,
+       trim(address, ' ') AS address,
+       CASE WHEN regexp_full_match(trim(latitude, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(trim(latitude, ' ') AS DECIMAL(10,6)) END AS latitude,
+       CASE WHEN regexp_full_match(trim(longitude, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(trim(longitude, ' ') AS DECIMAL(10,6)) END AS longitude,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM station_loads
+WHERE loaded_at = (SELECT max(loaded_at) FROM station_loads)
+"""
+
+STAGE_PRICES_SQL = r"""
+SELECT trim(stationcode, ' ') AS station_code,
+       trim(fueltype, ' ') AS fuel_type,
+       price,
+       CASE WHEN regexp_full_match(trim(lastupdated, ' '),
+                 '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+            THEN try_strptime(trim(lastupdated, ' '), '%d/%m/%Y %H:%M:%S') END AS last_updated,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM price_loads
+"""
