@@ -13,10 +13,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pricemart.plans import lookups, quality, reports, requests, staging
-from pricemart.plans.warehouse import WarehouseModels
-from pricemart.session import ensure_utc
+from pyspark.sql import functions as F
+
+from pricemart import schemas
+from pricemart.plans import daily as daily_mod
+from pricemart.plans import history, incremental, lookups, quality, reports, requests, staging, warehouse
+from pricemart.plans.warehouse import PublishedWarehouse, WarehouseModels
+from pricemart.session import ensure_utc, new_run_dir
+from pricemart.sources import bronze
+from pricemart.sources.extracts import export_csv
 from pricemart.sources.tables import read_table
 
 
@@ -238,3 +243,167 @@ def answer_location_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_prices_of(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_prices(read_table(spark, root, "price_loads"))
+
+
+# Warehouse build, history and incremental runs --------------------------------------
+
+# Parameters of the scheduled incremental runs.
+FIRST_RUN_CUTOFF = dt.datetime(2026, 4, 29, 0, 0, 0)
+SECOND_RUN_DATE = dt.date(2026, 5, 2)
+REPLAY_FIRST_NIGHT = dt.date(2026, 3, 16)
+REPLAY_LAST_NIGHT = dt.date(2026, 5, 26)
+HISTORY_MOMENT = dt.datetime(2026, 4, 20, 0, 0, 0)
+
+
+def _build(spark: SparkSession, root: str) -> PublishedWarehouse:
+    m = _models(spark, root)
+    return warehouse.build_warehouse(m, new_run_dir(spark, "warehouse"))
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Full build of every layer; returns the published fact."""
+    return _build(spark, root)["fact_prices"]
+
+
+def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts of the 39 data tests over a full build."""
+    return _build(spark, root)["data_tests"]
+
+
+def price_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine failing raw price rows; accepted rows feed the daily table."""
+    m = _models(spark, root)
+    out = new_run_dir(spark, "price_rejects")
+    classified = quality.classify_prices(m.raw_prices, m.staged_stations)
+    classified.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/classified")
+    stored = spark.read.schema(classified.schema).parquet(f"{out}/classified")
+    rejects = stored.where(F.col("reason").isNotNull()).select(*m.raw_prices.columns, "reason")
+    rejects.write.mode("overwrite").parquet(f"{out}/silver/price_rejects")
+    accepted = stored.where(F.col("reason").isNull()).drop("reason")
+    daily = daily_mod.daily_prices(staging.stage_prices(accepted), m.staged_stations)
+    daily.write.mode("overwrite").partitionBy("price_date").parquet(f"{out}/silver/daily_prices")
+    return spark.read.schema(rejects.schema).parquet(f"{out}/silver/price_rejects")
+
+
+def snapshot_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every station load in order to a type 2 history, one version per load."""
+    ensure_utc(spark)
+    loads = read_table(spark, root, "station_loads")
+    store = history.HistoryStore(spark, new_run_dir(spark, "station_history"))
+    # The load times are a handful of values (one per load), not data rows.
+    times = [r[0] for r in loads.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    for t in times:
+        store.apply(staging.stage_stations(loads.where(F.col("loaded_at") == F.lit(t))), t)
+    return store.read()
+
+
+def station_history_as_of(spark: SparkSession, root: str, moment: dt.datetime = HISTORY_MOMENT) -> DataFrame:
+    ensure_utc(spark)
+    h = history.station_history(read_table(spark, root, "station_loads"))
+    return history.history_as_of(h, moment)
+
+
+def station_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return history.load_changes(read_table(spark, root, "station_loads"))
+
+
+def point_in_time_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    h = history.station_history(read_table(spark, root, "station_loads"))
+    return history.point_in_time_daily_summary(m.fact, m.dim_date, m.dim_fuel_type, h)
+
+
+def incremental_build(spark: SparkSession, root: str) -> DataFrame:
+    """A full run as of the first cutoff, then an incremental run over all prices."""
+    ensure_utc(spark)
+    prices = stage_prices_of(spark, root)
+    loads = read_table(spark, root, "station_loads")
+    store = incremental.fact_store(spark, new_run_dir(spark, "fact_prices"))
+    incremental.run_full(store, prices, loads, FIRST_RUN_CUTOFF)
+    return incremental.run_incremental(store, prices, loads, SECOND_RUN_DATE)
+
+
+def replay_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after replaying the nightly schedule over the whole span."""
+    ensure_utc(spark)
+    store = incremental.fact_store(spark, new_run_dir(spark, "fact_replay"))
+    return incremental.replay_nights(
+        store,
+        read_table(spark, root, "price_loads"),
+        read_table(spark, root, "station_loads"),
+        REPLAY_FIRST_NIGHT,
+        REPLAY_LAST_NIGHT,
+    )
+
+
+def incremental_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows where the nightly replay and one full rebuild disagree."""
+    replayed = replay_daily_runs(spark, root)
+    return incremental.drift(replayed, _models(spark, root).fact)
+
+
+# Ingestion: payloads, extracts and bronze loads -------------------------------------
+
+
+def flatten_station_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten landed station payloads and write CSV extracts, one set per fetch."""
+    ensure_utc(spark)
+    out = new_run_dir(spark, "station_extracts")
+    flat = bronze.write_station_extracts(read_table(spark, root, "lov_payloads"), out)
+    return flat.drop("fetched_at")
+
+
+def flatten_price_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten landed price payloads and write CSV extracts, one set per payload file."""
+    ensure_utc(spark)
+    out = new_run_dir(spark, "price_extracts")
+    return bronze.write_price_extracts(read_table(spark, root, "price_payloads"), out)
+
+
+def load_bronze_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Load every station fetch in order; the raw table ends with the newest one."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "bronze_stations")
+    payloads = read_table(spark, root, "lov_payloads")
+    bronze.write_station_extracts(payloads, f"{run}/extracts")
+    # Fetch times are a handful of values (one per fetch), not data rows.
+    fetches = [r[0] for r in payloads.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    table = f"{run}/bronze/station_loads"
+    for t in fetches:
+        bronze.load_station_extract(spark, f"{run}/extracts", t, table)
+    return bronze.read_raw_stations(spark, table)
+
+
+def load_bronze_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Append every full price pull in order to the raw price table, skipping repeats."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "bronze_prices")
+    payloads = read_table(spark, root, "price_payloads")
+    bronze.write_price_extracts(payloads, f"{run}/extracts")
+    full = payloads.where(F.col("endpoint") == bronze.FULL_PULL)
+    # Fetch times are a handful of values (one per full pull), not data rows.
+    fetches = [r[0] for r in full.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    table = f"{run}/bronze/price_loads"
+    for t in fetches:
+        bronze.append_price_extract(spark, f"{run}/extracts", t, table)
+    raw = bronze.read_raw_prices(spark, table)
+    return raw if raw is not None else spark.createDataFrame([], schemas.RAW_PRICES)
+
+
+def load_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fuel lookup and the brand registry as seeds with declared schemas.
+
+    Both are exported as CSV seeds and read back with their schemas (the
+    all-zero business number stays text); the registry is written to
+    bronze as a second table and the fuel lookup is returned.
+    """
+    ensure_utc(spark)
+    run = new_run_dir(spark, "lookups")
+    fuels = read_table(spark, root, "fuel_codes")
+    brands = read_table(spark, root, "brand_register")
+    export_csv(fuels, f"{run}/seeds/fuel_codes", fuels.columns)
+    export_csv(brands, f"{run}/seeds/brand_register", brands.columns)
+    registry = bronze.load_lookup_csv(spark, f"{run}/seeds/brand_register", schemas.BRAND_REGISTER)
+    registry.write.mode("overwrite").parquet(f"{run}/bronze/brand_register")
+    return bronze.load_lookup_csv(spark, f"{run}/seeds/fuel_codes", schemas.FUEL_CODES)

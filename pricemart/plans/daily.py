@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricemart.functions import cents_to_dollars
 from pricemart.operators.latest import latest_per_key
@@ -27,6 +28,22 @@ DAILY_COLUMNS = [
 
 STATION_ATTRIBUTES = ["brand", "station_name", "address", "latitude", "longitude"]
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("station_code", T.StringType()),
+        T.StructField("fuel_type", T.StringType()),
+        T.StructField("price", T.DecimalType(10, 2)),
+        T.StructField("price_per_litre_aud", T.DecimalType(12, 3)),
+        T.StructField("last_updated", T.TimestampType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("station_name", T.StringType()),
+        T.StructField("address", T.StringType()),
+        T.StructField("latitude", T.DecimalType(10, 6)),
+        T.StructField("longitude", T.DecimalType(10, 6)),
+        T.StructField("price_date", T.DateType()),
+    ]
+)
+
 
 def latest_daily_observations(staged_prices: DataFrame) -> DataFrame:
     """Valid observations reduced to one per station code, fuel and day.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricemart.functions import cents_to_dollars, haversine_km, postcode_of, suburb_of
 from pricemart.functions.geo import EARTH_RADIUS_KM
 from pricemart.operators.latest import latest_per_key
-from pricemart.plans.staging import STAGE_PRICES_SQL, valid_prices
+from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, valid_prices
 
 CURRENT_COLUMNS = ["station_code", "fuel_type", "price", "price_per_litre_aud", "last_updated"]
 
@@ -135,3 +135,47 @@ SELECT station_code, fuel_type, price, CAST(round(price * 0.01, 3) AS DECIMAL(12
        last_updated
 FROM r WHERE rn = 1
 """
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle distance in km as SQL text (same formula as ``haversine_km``)."""
+    return (
+        f"2 * {EARTH_RADIUS_KM} * asin(least(1.0, sqrt("
+        f"pow(sin(radians(CAST({lat2} AS DOUBLE) - CAST({lat1} AS DOUBLE)) / 2), 2) + "
+        f"cos(radians(CAST({lat1} AS DOUBLE))) * cos(radians(CAST({lat2} AS DOUBLE))) * "
+        f"pow(sin(radians(CAST({lon2} AS DOUBLE) - CAST({lon1} AS DOUBLE)) / 2), 2))))"
+    )
+
+
+PRICE_CHANGES_SQL = f"""
+SELECT * FROM ({STAGE_PRICES_SQL}) WHERE last_updated > TIMESTAMP '2026-05-10 00:00:00'
+"""
+
+STATION_PRICES_SQL = f"""
+SELECT * FROM ({CURRENT_PRICES_SQL}) WHERE station_code IN ('112', '1000', '2000', '2001', '2002')
+"""
+
+NEARBY_PRICES_SQL = f"""
+WITH cur AS ({CURRENT_PRICES_SQL}),
+ss AS ({STAGE_STATIONS_SQL}),
+j AS (
+  SELECT ss.station_code, ss.station_name, ss.brand, ss.address,
+         {haversine_sql("-33.8688", "151.2093", "ss.latitude", "ss.longitude")} AS distance_km,
+         cur.price, cur.last_updated
+  FROM cur JOIN ss ON cur.station_code = ss.station_code
+  WHERE cur.fuel_type = 'E10' AND ss.latitude IS NOT NULL AND ss.longitude IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY price, station_code, station_name) AS position, *
+FROM j WHERE distance_km <= 5
+"""
+
+LOCATION_PRICES_SQL = f"""
+WITH cur AS ({CURRENT_PRICES_SQL}),
+ss AS ({STAGE_STATIONS_SQL}),
+j AS (
+  SELECT ss.station_code, ss.station_name, ss.brand, ss.address, cur.price, cur.last_updated
+  FROM cur JOIN ss ON cur.station_code = ss.station_code
+  WHERE cur.fuel_type = 'E10' AND regexp_matches(ss.address, ' 2000$')
+)
+SELECT row_number() OVER (ORDER BY price, station_code, station_name) AS position, * FROM j
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pricemart.functions import parse_decimal, parse_wallclock, trim_spaces
 from pricemart.operators import checks
 from pricemart.operators.joins import checked_broadcast
-from pricemart.plans.marts import UNMATCHED_CONFIDENCE
+from pricemart.plans.marts import ENRICH_STATIONS_SQL, UNMATCHED_CONFIDENCE
+from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, wallclock_sql
 
 TESTED_PRICE_COLUMNS = ["station_code", "fuel_type", "price", "last_updated"]
 
@@ -275,3 +276,94 @@ def late_arrival_report(staged_prices: DataFrame, lookback_days: int = 2) -> Dat
         F.count_if(F.to_date("loaded_at") > F.date_add("price_date", lookback_days)).alias("late_observations"),
         F.max(delay_hours).cast("bigint").alias("max_delay_hours"),
     )
+
+
+# DuckDB statements of the quality jobs, used to check the Spark models.
+CHECK_NOT_NULL_SQL = f"""
+WITH sp AS ({STAGE_PRICES_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, * FROM sp WHERE {c} IS NULL" for c in TESTED_PRICE_COLUMNS
+)}
+"""
+
+CHECK_UNIQUE_SQL = f"""
+WITH ss AS ({STAGE_STATIONS_SQL})
+SELECT station_code, count(*) AS occurrences FROM ss
+WHERE station_code IS NOT NULL GROUP BY station_code HAVING count(*) > 1
+"""
+
+DUPLICATE_PRICE_ROWS_SQL = """
+SELECT stationcode, fueltype, price, lastupdated, timezone('UTC', loaded_at) AS loaded_at,
+       count(*) AS copies
+FROM price_loads GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNMATCHED_BRANDS_SQL = f"""
+WITH e AS ({ENRICH_STATIONS_SQL})
+SELECT brand, count(DISTINCT station_code) AS station_count FROM e
+WHERE abr_match_confidence = '{UNMATCHED_CONFIDENCE}' GROUP BY brand
+"""
+
+UPDATE_COUNTS_SQL = f"""
+WITH sp AS ({STAGE_PRICES_SQL}),
+o AS (SELECT DISTINCT station_code, fuel_type, last_updated, price FROM sp
+      WHERE price > 0 AND last_updated IS NOT NULL),
+d AS (SELECT station_code, fuel_type, CAST(last_updated AS DATE) AS day, count(*) AS n FROM o GROUP BY ALL)
+SELECT station_code, fuel_type, CAST(sum(n) AS BIGINT) AS observations, count(*) AS days_with_updates,
+       max(n) AS max_per_day
+FROM d GROUP BY station_code, fuel_type
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH sp AS ({STAGE_PRICES_SQL}),
+v AS (SELECT *, CAST(last_updated AS DATE) AS price_date FROM sp WHERE price > 0 AND last_updated IS NOT NULL)
+SELECT price_date, count(*) AS observations,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) > price_date + 2) AS late_observations,
+       CAST(max(floor((epoch_us(loaded_at) - epoch_us(last_updated)) / 3600000000.0)) AS BIGINT)
+         AS max_delay_hours
+FROM v GROUP BY price_date
+"""
+
+_RAW_FLAGGED_SQL = f"""
+ss AS ({STAGE_STATIONS_SQL}),
+codes AS (SELECT DISTINCT station_code FROM ss WHERE station_code IS NOT NULL),
+r AS (
+  SELECT p.*, trim(stationcode, ' ') AS _code, trim(fueltype, ' ') AS _fuel,
+         {wallclock_sql("lastupdated")} AS _ts,
+         trim(stationcode, ' ') IN (SELECT station_code FROM codes) AS _known
+  FROM price_loads p
+)
+"""
+
+LOAD_QUALITY_BY_LOAD_SQL = f"""
+WITH {_RAW_FLAGGED_SQL},
+agg AS (
+  SELECT timezone('UTC', loaded_at) AS loaded_at, count(*) AS rows,
+         count(*) FILTER (WHERE price IS NULL) AS null_price,
+         count(*) FILTER (WHERE price <= 0) AS non_positive_price,
+         count(*) FILTER (WHERE _ts IS NULL) AS bad_timestamp,
+         count(*) FILTER (WHERE _code IS NULL OR NOT _known) AS unknown_station,
+         count(*) FILTER (WHERE _fuel IS NULL OR _fuel NOT IN (SELECT fueltype_code FROM fuel_codes))
+           AS unmapped_fuel,
+         count(*) FILTER (WHERE _ts < timezone('UTC', loaded_at) - INTERVAL 1 DAY) AS late_rows
+  FROM r GROUP BY 1
+),
+rep AS (
+  SELECT loaded_at, CAST(sum(n - 1) AS BIGINT) AS exact_repeats FROM (
+    SELECT timezone('UTC', loaded_at) AS loaded_at, count(*) AS n FROM price_loads
+    GROUP BY stationcode, fueltype, price, lastupdated, loaded_at
+  ) GROUP BY loaded_at
+)
+SELECT agg.*, rep.exact_repeats FROM agg JOIN rep USING (loaded_at)
+"""
+
+PRICE_REJECTS_SQL = f"""
+WITH {_RAW_FLAGGED_SQL}
+SELECT * FROM (
+  SELECT stationcode, fueltype, price, lastupdated, timezone('UTC', loaded_at) AS loaded_at,
+         CASE WHEN price IS NULL OR price <= 0 THEN 'bad_price'
+              WHEN _ts IS NULL THEN 'bad_timestamp'
+              WHEN _code IS NULL OR NOT _known THEN 'unknown_station' END AS reason
+  FROM r
+) WHERE reason IS NOT NULL
+"""

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import postcode_of, round_half_up
 from pricemart.operators.joins import checked_broadcast
+from pricemart.plans.daily import DAILY_PRICES_SQL
 from pricemart.plans.marts import DIM_DATE_SQL, DIM_FUEL_TYPE_SQL, DIM_STATION_SQL, FACT_PRICES_SQL
+from pricemart.plans.staging import STAGE_STATIONS_SQL
 
 # Upper bound on rows of a lookup broadcast by hint.
 DIMENSION_BROADCAST_ROWS = 100_000
@@ -306,3 +308,62 @@ j AS (
 SELECT * FROM j
 WHERE price_per_litre_aud = (SELECT min(price_per_litre_aud) FROM j j2 WHERE j2.fueltype_name = j.fueltype_name)
 """
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH {_STAR_SQL}
+SELECT dd.year_month, df.fueltype_name, df.product_category, ds.brand,
+       count(DISTINCT f.station_key) AS station_count, count(DISTINCT f.price_date) AS days_observed,
+       {_avg3_sql("f.price_per_litre_aud")} AS avg_price,
+       min(f.price_per_litre_aud) AS lowest_price, max(f.price_per_litre_aud) AS highest_price
+FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
+JOIN ds ON f.station_key = ds.station_key
+GROUP BY 1, 2, 3, 4
+"""
+
+WEEKDAY_PRICE_PROFILE_SQL = f"""
+WITH {_STAR_SQL}
+SELECT df.fueltype_name, dd.day_name, dd.is_weekend, count(*) AS observations,
+       {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
+GROUP BY 1, 2, 3
+"""
+
+STATION_DAILY_SERIES_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL}),
+s AS (
+  SELECT station_code, fuel_type, price_date, price_per_litre_aud,
+         lag(price_date) OVER w AS prev_price_date, lag(price_per_litre_aud) OVER w AS prev_price
+  FROM daily WINDOW w AS (PARTITION BY station_code, fuel_type ORDER BY price_date)
+)
+SELECT *, CAST(price_per_litre_aud - prev_price AS DECIMAL(13,3)) AS change,
+       CAST(date_diff('day', prev_price_date, price_date) AS INTEGER) AS days_since_prev
+FROM s
+"""
+
+CHEAPEST_BY_POSTCODE_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL}),
+j AS (
+  SELECT right(d.address, 4) AS postcode, f.fueltype_name, d.station_code, d.station_name,
+         d.price_per_litre_aud
+  FROM daily d JOIN fuel_codes f ON d.fuel_type = f.fueltype_code
+  WHERE d.price_date = (SELECT max(price_date) FROM daily)
+    AND regexp_matches(d.address, ' [0-9]{{4}}$')
+)
+SELECT * FROM j
+WHERE price_per_litre_aud = (SELECT min(price_per_litre_aud) FROM j j2
+                             WHERE j2.postcode = j.postcode AND j2.fueltype_name = j.fueltype_name)
+"""
+
+STALE_STATIONS_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL}),
+ss AS ({STAGE_STATIONS_SQL}),
+last AS (SELECT station_code, max(price_date) AS last_price_date FROM daily GROUP BY 1),
+codes AS (SELECT DISTINCT station_code FROM ss WHERE station_code IS NOT NULL),
+j AS (
+  SELECT c.station_code, l.last_price_date,
+         CAST(date_diff('day', l.last_price_date, (SELECT max(price_date) FROM daily)) AS INTEGER)
+           AS days_since
+  FROM codes c LEFT JOIN last l ON c.station_code = l.station_code
+)
+SELECT * FROM j WHERE last_price_date IS NULL OR days_since > 7
+"""

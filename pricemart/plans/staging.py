@@ -65,29 +65,54 @@ def valid_prices(staged: DataFrame) -> DataFrame:
 
 # DuckDB statements of the staged tables over the raw tables, used to check
 # the Spark models on the same files.
-STAGE_STATIONS_SQL = r"""
-SELECT trim(stationid, ' ') AS station_id,
+PLAIN_DECIMAL_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+WALLCLOCK_SQL = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+
+
+def decimal_sql(col: str, precision: int, scale: int) -> str:
+    """SQL text reading a plain decimal number, NULL otherwise."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({col}, ' '), '{PLAIN_DECIMAL_SQL}') "
+        f"THEN TRY_CAST(trim({col}, ' ') AS DECIMAL({precision},{scale})) END"
+    )
+
+
+def wallclock_sql(col: str) -> str:
+    """SQL text parsing day-first 24-hour time, NULL otherwise."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({col}, ' '), '{WALLCLOCK_SQL}') "
+        f"THEN try_strptime(trim({col}, ' '), '%d/%m/%Y %H:%M:%S') END"
+    )
+
+
+STAGED_STATION_COLUMNS_SQL = f"""
+       trim(stationid, ' ') AS station_id,
        trim(code, ' ') AS station_code,
        trim(brand, ' ') AS brand,
        trim(brandid, ' ') AS brand_id,
        trim(name, ' ') AS station_name,
        trim(address, ' ') AS address,
-       CASE WHEN regexp_full_match(trim(latitude, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-            THEN TRY_CAST(trim(latitude, ' ') AS DECIMAL(10,6)) END AS latitude,
-       CASE WHEN regexp_full_match(trim(longitude, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-            THEN TRY_CAST(trim(longitude, ' ') AS DECIMAL(10,6)) END AS longitude,
+       {decimal_sql("latitude", 10, 6)} AS latitude,
+       {decimal_sql("longitude", 10, 6)} AS longitude,
        timezone('UTC', loaded_at) AS loaded_at
+"""
+
+STAGE_STATIONS_SQL = f"""
+SELECT {STAGED_STATION_COLUMNS_SQL}
 FROM station_loads
 WHERE loaded_at = (SELECT max(loaded_at) FROM station_loads)
 """
 
-STAGE_PRICES_SQL = r"""
+STAGE_ALL_STATION_LOADS_SQL = f"""
+SELECT {STAGED_STATION_COLUMNS_SQL}
+FROM station_loads
+"""
+
+STAGE_PRICES_SQL = f"""
 SELECT trim(stationcode, ' ') AS station_code,
        trim(fueltype, ' ') AS fuel_type,
        price,
-       CASE WHEN regexp_full_match(trim(lastupdated, ' '),
-                 '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-            THEN try_strptime(trim(lastupdated, ' '), '%d/%m/%Y %H:%M:%S') END AS last_updated,
+       {wallclock_sql("lastupdated")} AS last_updated,
        timezone('UTC', loaded_at) AS loaded_at
 FROM price_loads
 """
