@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from pricemart import schemas
 from pricemart.plans import daily as daily_mod
-from pricemart.plans import history, incremental, lookups, quality, reports, requests, staging, warehouse
+from pricemart.plans import history, incremental, lookups, quality, reports, requests, resolution, staging, warehouse
 from pricemart.plans.warehouse import PublishedWarehouse, WarehouseModels
 from pricemart.session import ensure_utc, new_run_dir
 from pricemart.sources import bronze
 from pricemart.sources.extracts import export_csv
+from pricemart.sources.payloads import flatten_stations
 from pricemart.sources.tables import read_table
 
 
@@ -30,6 +31,12 @@ def _models(spark: SparkSession, root: str) -> WarehouseModels:
     return WarehouseModels.from_root(spark, root)
 
 
+def _stored_models(spark: SparkSession, root: str) -> WarehouseModels:
+    """Models whose daily table is stored once, for jobs that read it several times."""
+    ensure_utc(spark)
+    return WarehouseModels.from_root(spark, root, f"{new_run_dir(spark, 'daily')}/daily_prices")
+
+
 # Staging, daily grain and star schema ---------------------------------------------
 
 
@@ -77,33 +84,33 @@ def fact_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).daily_summary()
+    return _stored_models(spark, root).daily_summary()
 
 
 def price_movement(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).price_movement()
+    return _stored_models(spark, root).price_movement()
 
 
 def brand_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).brand_coverage()
+    return _stored_models(spark, root).brand_coverage()
 
 
 def cheapest_stations(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).cheapest_stations()
+    return _stored_models(spark, root).cheapest_stations()
 
 
 def approx_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return reports.approx_brand_coverage(m.fact, m.dim_fuel_type, m.dim_station)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return reports.monthly_summary(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)
 
 
 def weekday_price_profile(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return reports.weekday_price_profile(m.fact, m.dim_date, m.dim_fuel_type)
 
 
@@ -112,12 +119,12 @@ def station_daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cheapest_by_postcode(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return reports.cheapest_by_postcode(m.daily, m.fuel_codes)
 
 
 def stale_stations(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return reports.stale_stations(m.daily, m.staged_stations)
 
 
@@ -142,7 +149,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     return quality.check_relationships(m.fact, m.dim_station, m.dim_fuel_type, m.dim_date)
 
 
@@ -309,7 +316,7 @@ def station_load_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root)
+    m = _stored_models(spark, root)
     h = history.station_history(read_table(spark, root, "station_loads"))
     return history.point_in_time_daily_summary(m.fact, m.dim_date, m.dim_fuel_type, h)
 
@@ -407,3 +414,23 @@ def load_lookups(spark: SparkSession, root: str) -> DataFrame:
     registry = bronze.load_lookup_csv(spark, f"{run}/seeds/brand_register", schemas.BRAND_REGISTER)
     registry.write.mode("overwrite").parquet(f"{run}/bronze/brand_register")
     return bronze.load_lookup_csv(spark, f"{run}/seeds/fuel_codes", schemas.FUEL_CODES)
+
+
+# Entity resolution -------------------------------------------------------------------
+
+
+def brand_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Every station brand text across loads with its registry entity by trigram similarity."""
+    ensure_utc(spark)
+    staged = staging.stage_stations(read_table(spark, root, "station_loads"))
+    return resolution.brand_matches(staged, read_table(spark, root, "brand_register"))
+
+
+def station_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of all loads and payloads grouped into physical stations."""
+    ensure_utc(spark)
+    listings = resolution.station_listings(
+        read_table(spark, root, "station_loads"),
+        flatten_stations(read_table(spark, root, "lov_payloads")),
+    )
+    return resolution.resolve_stations(listings)

@@ -28,15 +28,19 @@ class WarehouseModels:
     raw_prices: DataFrame
     fuel_codes: DataFrame
     brand_register: DataFrame
+    # When set, the daily table is written here once (partitioned by date)
+    # and every model built on it reads the stored rows.
+    daily_path: str | None = None
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> "WarehouseModels":
+    def from_root(cls, spark: SparkSession, root: str, daily_path: str | None = None) -> "WarehouseModels":
         """Models over the raw tables in ``root``: the current station load, all prices."""
         return cls(
             raw_stations=latest_load(read_table(spark, root, "station_loads")),
             raw_prices=read_table(spark, root, "price_loads"),
             fuel_codes=read_table(spark, root, "fuel_codes"),
             brand_register=read_table(spark, root, "brand_register"),
+            daily_path=daily_path,
         )
 
     @cached_property
@@ -49,7 +53,15 @@ class WarehouseModels:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily_mod.daily_prices(self.staged_prices, self.staged_stations)
+        daily = daily_mod.daily_prices(self.staged_prices, self.staged_stations)
+        if self.daily_path is None:
+            return daily
+        # The fact, the date dimension and the "latest date" subqueries all
+        # read the daily table; storing it once cuts their shared lineage
+        # and lets date filters prune partitions.
+        daily.write.mode("overwrite").partitionBy("price_date").parquet(self.daily_path)
+        spark = daily.sparkSession
+        return spark.read.schema(daily_mod.DAILY_SCHEMA).parquet(self.daily_path).select(*daily_mod.DAILY_COLUMNS)
 
     @cached_property
     def enriched(self) -> DataFrame:

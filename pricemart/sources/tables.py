@@ -8,10 +8,32 @@ from pyspark.sql import functions as F
 from pricemart import schemas
 
 
+# Tables whose rows carry enough work per row (parsing, unnesting) that a
+# scan in fewer tasks than cores is worth spreading.
+SPREAD_TABLES = {"price_loads", "price_payloads", "lov_payloads", "price_requests"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``root/name.parquet`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in SPREAD_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it would run in fewer tasks.
+
+    A large table arrives in many files and row groups, so its scan is
+    already parallel and this does nothing. A table stored in fewer row
+    groups than cores is small (a row group is at most a block); it is
+    round-robined over the cores and cached, so the parsing and filtering
+    of later steps run in parallel on the cached rows instead of being
+    pushed back into the single scan task, and repeated jobs reuse it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).cache()
+    return df
 
 
 def latest_load(df: DataFrame, time_col: str = "loaded_at") -> DataFrame:
