@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
@@ -33,15 +33,25 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
 
 
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "Z")
+
+
 def parse_wallclock(c: Column | str) -> Column:
     """Parse ``d/M/yyyy H:m:s`` text into a wall-clock timestamp.
 
     Surrounding spaces are ignored; any other shape, an impossible date or
-    an impossible time gives NULL. The fields are assembled in UTC, so the
-    stored instant read in a UTC session shows the text as received,
-    whatever zone the session had when the plan was built.
+    an impossible time gives NULL. The stored instant, read in a UTC
+    session, shows the text as received, whatever zone the session had
+    when the plan was built: in a UTC session the text is parsed directly
+    (the fast path), otherwise the fields are assembled in UTC, which also
+    keeps times that do not exist in the session's zone.
     """
     t = trim_spaces(c)
+    shape = t.rlike(WALLCLOCK)
+    if _session_is_utc():
+        return F.when(shape, F.try_to_timestamp(t, F.lit("d/M/yyyy H:m:s")))
     parts = F.split(t, "[/ :]")
 
     def part(i: int) -> Column:
@@ -49,6 +59,6 @@ def parse_wallclock(c: Column | str) -> Column:
 
     seconds = part(5)
     return F.when(
-        t.rlike(WALLCLOCK) & (seconds < 60),
+        shape & (seconds < 60),
         F.try_make_timestamp(part(2), part(1), part(0), part(3), part(4), seconds, F.lit("UTC")),
     )
