@@ -31,7 +31,7 @@ def models(spark):
 
 
 def rows(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_daily_rows(models):
