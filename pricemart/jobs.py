@@ -332,16 +332,22 @@ def incremental_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_daily_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The fact after replaying the nightly schedule over the whole span."""
+    """The fact after the nightly schedule over the whole span.
+
+    The nights are folded in one pass (``incremental.replayed_fact``),
+    which gives the fact a night-by-night replay against a persisted store
+    (``incremental.replay_nights``) leaves; the result is written as a
+    date-partitioned fact and returned read back.
+    """
     ensure_utc(spark)
-    store = incremental.fact_store(spark, new_run_dir(spark, "fact_replay"))
-    return incremental.replay_nights(
-        store,
-        read_table(spark, root, "price_loads"),
+    fact = incremental.replayed_fact(
+        stage_prices_of(spark, root),
         read_table(spark, root, "station_loads"),
         REPLAY_FIRST_NIGHT,
         REPLAY_LAST_NIGHT,
     )
+    store = incremental.fact_store(spark, new_run_dir(spark, "fact_replay"))
+    return store.replace_all(fact)
 
 
 def incremental_drift(spark: SparkSession, root: str) -> DataFrame:
