@@ -32,9 +32,9 @@ def _models(spark: SparkSession, root: str) -> WarehouseModels:
 
 
 def _stored_models(spark: SparkSession, root: str) -> WarehouseModels:
-    """Models whose daily table is stored once, for jobs that read it several times."""
+    """Models whose daily table is kept once computed, for jobs that read it several times."""
     ensure_utc(spark)
-    return WarehouseModels.from_root(spark, root, f"{new_run_dir(spark, 'daily')}/daily_prices")
+    return WarehouseModels.from_root(spark, root, reuse_daily=True)
 
 
 # Staging, daily grain and star schema ---------------------------------------------
@@ -440,3 +440,16 @@ def station_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
         flatten_stations(read_table(spark, root, "lov_payloads")),
     )
     return resolution.resolve_stations(listings)
+
+
+# Further reports -----------------------------------------------------------------------
+
+
+def price_spread_by_postcode(spark: SparkSession, root: str) -> DataFrame:
+    m = _stored_models(spark, root)
+    return reports.price_spread_by_postcode(m.daily, m.fuel_codes)
+
+
+def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    m = _stored_models(spark, root)
+    return reports.brand_price_index(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)

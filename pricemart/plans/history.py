@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricemart.functions import round_half_up
+from pricemart.operators.joins import checked_broadcast
 from pricemart.plans.staging import stage_stations
 
 TRACKED = ["station_name", "brand", "address", "latitude", "longitude"]
@@ -161,7 +162,7 @@ def load_changes(station_loads: DataFrame) -> DataFrame:
     loads = station_loads.select("loaded_at").distinct()
     # One row per load: a global window over this tiny table is cheap.
     seq = loads.select("loaded_at", F.lag("loaded_at").over(Window.orderBy("loaded_at")).alias("_prev_load"))
-    seq = F.broadcast(seq)
+    seq = checked_broadcast(seq)
     cur = per_load.join(seq.where(F.col("_prev_load").isNotNull()), "loaded_at").select(
         "station_code", "loaded_at", "_t"
     )

@@ -367,3 +367,82 @@ j AS (
 )
 SELECT * FROM j WHERE last_price_date IS NULL OR days_since > 7
 """
+
+
+def price_spread_by_postcode(daily: DataFrame, fuel_codes: DataFrame) -> DataFrame:
+    """Per day, postcode and fuel name: stations, lowest and highest price and their spread.
+
+    Shows where shopping around pays. Rows without a trailing postcode in
+    the address, or with an unmapped fuel, are left out.
+    """
+    fuels = _small(fuel_codes.select(F.col("fueltype_code").alias("fuel_type"), "fueltype_name"))
+    rows = daily.join(fuels, "fuel_type").withColumn("postcode", postcode_of("address"))
+    agg = rows.where(F.col("postcode").isNotNull()).groupBy("price_date", "postcode", "fueltype_name").agg(
+        F.count_distinct("station_code").alias("station_count"),
+        F.min("price_per_litre_aud").alias("lowest_price"),
+        F.max("price_per_litre_aud").alias("highest_price"),
+    )
+    return agg.withColumn("spread", (F.col("highest_price") - F.col("lowest_price")).cast("decimal(13,3)"))
+
+
+def brand_price_index(fact: DataFrame, dates: DataFrame, fuels: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each brand's mean price relative to all stations' mean, per day and fuel name.
+
+    ``price_index`` is 100 times the brand's mean over the mean of every
+    joined row of that day and fuel, rounded half up to 2 places; below 100
+    means the brand is cheaper than the market that day. Both means come
+    from one aggregation per (day, fuel, brand), re-aggregated per (day,
+    fuel) from the brand sums, so the fact is scanned once.
+    """
+    joined = star(fact, dates, fuels, stations, date_cols=(), fuel_cols=("fueltype_name",))
+    per_brand = joined.groupBy("price_date", "fueltype_name", "brand").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("price_per_litre_aud").alias("_sum"),
+    )
+    market = per_brand.groupBy("price_date", "fueltype_name").agg(
+        F.sum("_sum").alias("_msum"), F.sum("observations").alias("_mn")
+    )
+    both = per_brand.join(market, ["price_date", "fueltype_name"])
+    brand_avg = F.col("_sum") / F.col("observations")
+    market_avg = F.col("_msum") / F.col("_mn")
+    return both.select(
+        "price_date",
+        "fueltype_name",
+        "brand",
+        "observations",
+        round_half_up(brand_avg, 3).cast("decimal(13,3)").alias("avg_price"),
+        round_half_up(market_avg, 3).cast("decimal(13,3)").alias("market_avg_price"),
+        round_half_up(
+            F.col("_sum") * F.col("_mn") * 100 / (F.col("observations") * F.col("_msum")), 2
+        ).cast("decimal(9,2)").alias("price_index"),
+    )
+
+
+PRICE_SPREAD_BY_POSTCODE_SQL = f"""
+WITH daily AS ({DAILY_PRICES_SQL})
+SELECT d.price_date, right(d.address, 4) AS postcode, f.fueltype_name,
+       count(DISTINCT d.station_code) AS station_count, min(d.price_per_litre_aud) AS lowest_price,
+       max(d.price_per_litre_aud) AS highest_price,
+       CAST(max(d.price_per_litre_aud) - min(d.price_per_litre_aud) AS DECIMAL(13,3)) AS spread
+FROM daily d JOIN fuel_codes f ON d.fuel_type = f.fueltype_code
+WHERE regexp_matches(d.address, ' [0-9]{{4}}$')
+GROUP BY 1, 2, 3
+"""
+
+BRAND_PRICE_INDEX_SQL = f"""
+WITH {_STAR_SQL},
+b AS (
+  SELECT f.price_date, df.fueltype_name, ds.brand, count(*) AS n,
+         CAST(sum(CAST(f.price_per_litre_aud * 1000 AS BIGINT)) AS HUGEINT) AS s
+  FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
+  JOIN ds ON f.station_key = ds.station_key
+  GROUP BY 1, 2, 3
+),
+m AS (SELECT price_date, fueltype_name, sum(s) AS ms, sum(n) AS mn FROM b GROUP BY 1, 2)
+SELECT b.price_date, b.fueltype_name, b.brand, b.n AS observations,
+       CAST((2 * b.s + b.n) // (2 * b.n) * 0.001 AS DECIMAL(13,3)) AS avg_price,
+       CAST((2 * m.ms + m.mn) // (2 * m.mn) * 0.001 AS DECIMAL(13,3)) AS market_avg_price,
+       CAST((2 * 10000 * b.s * m.mn + b.n * m.ms) // (2 * b.n * m.ms) * 0.01 AS DECIMAL(9,2))
+         AS price_index
+FROM b JOIN m USING (price_date, fueltype_name)
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators.publish import publish_table, publish_view
@@ -28,19 +29,19 @@ class WarehouseModels:
     raw_prices: DataFrame
     fuel_codes: DataFrame
     brand_register: DataFrame
-    # When set, the daily table is written here once (partitioned by date)
-    # and every model built on it reads the stored rows.
-    daily_path: str | None = None
+    # When set, the daily table is computed once and kept (memory, spilling
+    # to disk) for every model built on it.
+    reuse_daily: bool = False
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, daily_path: str | None = None) -> "WarehouseModels":
+    def from_root(cls, spark: SparkSession, root: str, reuse_daily: bool = False) -> "WarehouseModels":
         """Models over the raw tables in ``root``: the current station load, all prices."""
         return cls(
             raw_stations=latest_load(read_table(spark, root, "station_loads")),
             raw_prices=read_table(spark, root, "price_loads"),
             fuel_codes=read_table(spark, root, "fuel_codes"),
             brand_register=read_table(spark, root, "brand_register"),
-            daily_path=daily_path,
+            reuse_daily=reuse_daily,
         )
 
     @cached_property
@@ -54,14 +55,12 @@ class WarehouseModels:
     @cached_property
     def daily(self) -> DataFrame:
         daily = daily_mod.daily_prices(self.staged_prices, self.staged_stations)
-        if self.daily_path is None:
+        if not self.reuse_daily:
             return daily
         # The fact, the date dimension and the "latest date" subqueries all
-        # read the daily table; storing it once cuts their shared lineage
-        # and lets date filters prune partitions.
-        daily.write.mode("overwrite").partitionBy("price_date").parquet(self.daily_path)
-        spark = daily.sparkSession
-        return spark.read.schema(daily_mod.DAILY_SCHEMA).parquet(self.daily_path).select(*daily_mod.DAILY_COLUMNS)
+        # read the daily table; keeping it computes the reduction once. A
+        # lost block is recomputed from its lineage.
+        return daily.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def enriched(self) -> DataFrame:
