@@ -390,31 +390,31 @@ def brand_price_index(fact: DataFrame, dates: DataFrame, fuels: DataFrame, stati
 
     ``price_index`` is 100 times the brand's mean over the mean of every
     joined row of that day and fuel, rounded half up to 2 places; below 100
-    means the brand is cheaper than the market that day. Both means come
-    from one aggregation per (day, fuel, brand), re-aggregated per (day,
-    fuel) from the brand sums, so the fact is scanned once.
+    means the brand is cheaper than the market that day. Sums are kept in
+    whole thousandths of a dollar, so the ratio is formed from exact
+    integers; the market sums re-aggregate the brand sums, so the fact is
+    scanned once.
     """
     joined = star(fact, dates, fuels, stations, date_cols=(), fuel_cols=("fueltype_name",))
+    thousandths = (F.col("price_per_litre_aud") * 1000).cast("long")
     per_brand = joined.groupBy("price_date", "fueltype_name", "brand").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.sum("price_per_litre_aud").alias("_sum"),
+        F.sum(thousandths).alias("_sum"),
     )
     market = per_brand.groupBy("price_date", "fueltype_name").agg(
         F.sum("_sum").alias("_msum"), F.sum("observations").alias("_mn")
     )
     both = per_brand.join(market, ["price_date", "fueltype_name"])
-    brand_avg = F.col("_sum") / F.col("observations")
-    market_avg = F.col("_msum") / F.col("_mn")
+    exact = "decimal(20,0)"
+    ratio = (F.col("_sum") * F.col("_mn") * 100).cast(exact) / (F.col("observations") * F.col("_msum")).cast(exact)
     return both.select(
         "price_date",
         "fueltype_name",
         "brand",
         "observations",
-        round_half_up(brand_avg, 3).cast("decimal(13,3)").alias("avg_price"),
-        round_half_up(market_avg, 3).cast("decimal(13,3)").alias("market_avg_price"),
-        round_half_up(
-            F.col("_sum") * F.col("_mn") * 100 / (F.col("observations") * F.col("_msum")), 2
-        ).cast("decimal(9,2)").alias("price_index"),
+        round_half_up(F.col("_sum").cast(exact) / F.col("observations") / 1000, 3).cast("decimal(13,3)").alias("avg_price"),
+        round_half_up(F.col("_msum").cast(exact) / F.col("_mn") / 1000, 3).cast("decimal(13,3)").alias("market_avg_price"),
+        round_half_up(ratio, 2).cast("decimal(9,2)").alias("price_index"),
     )
 
 
