@@ -20,8 +20,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a single-row aggregate (a global aggregate has one row)."""
-    return F.broadcast(df)

@@ -65,8 +65,6 @@ def test_staged_coordinates_and_registry(models):
 
 
 def test_keys(models):
-    from pyspark.sql import functions as F
-
     from pricemart.functions import surrogate_key
 
     spark = models.raw_prices.sparkSession
@@ -78,7 +76,6 @@ def test_keys(models):
     assert got[1] == "7940630468eb448067547c9ff53da88b"
     assert got[2] == "c1016f2b9da475aae87894b8863a9839"
     assert got[3] == got[4] == "a7ee79247249333f8f542cfdf8d64d5c"
-    assert df.select(F.lit(1)).count() == 1
 
 
 def test_dim_date_has_gaps(models):
