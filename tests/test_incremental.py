@@ -41,3 +41,21 @@ def test_history_one_load_at_a_time_equals_all_at_once(spark, data_dir, tmp_path
     assert as_rows(bulk.select(*history.HISTORY_COLUMNS)) == as_rows(store.read())
     open_per_code = store.read().where("valid_to IS NULL").groupBy("station_code").count()
     assert open_per_code.where("count != 1").count() == 0
+
+
+def test_interrupted_replacement_is_replayed(spark, tmp_path):
+    import shutil
+
+    from pricemart.operators.upsert import DatePartitionedStore
+
+    schema = "k string, d date, v int"
+    rows = [("a", dt.date(2026, 1, 1), 1), ("b", dt.date(2026, 1, 2), 2)]
+    store = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", spark.createDataFrame([], schema).schema)
+    store.replace_all(spark.createDataFrame(rows, schema))
+    store.upsert(spark.createDataFrame([("c", dt.date(2026, 1, 2), 3)], schema))
+    # A crash half-way through replacing the 2 January partition: its
+    # folder is gone, the journal still names the staged rows.
+    shutil.rmtree(tmp_path / "t" / "d=2026-01-02")
+    reopened = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", store.schema)
+    reopened.recover()
+    assert sorted(tuple(r) for r in reopened.read().collect()) == sorted(rows + [("c", dt.date(2026, 1, 2), 3)])
