@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from pricemart.functions import round_half_up
 from pricemart.operators.joins import checked_broadcast
-from pricemart.plans.staging import stage_stations
+from pricemart.plans.reports import STAR_SQL, avg3_sql, star
+from pricemart.plans.staging import STAGE_ALL_STATION_LOADS_SQL, stage_stations
 
 TRACKED = ["station_name", "brand", "address", "latitude", "longitude"]
 HISTORY_COLUMNS = ["station_code", *TRACKED, "valid_from", "valid_to"]
@@ -209,8 +210,6 @@ def point_in_time_daily_summary(
     fact: DataFrame, dates: DataFrame, fuels: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Daily summary by the brand each station carried on the price date."""
-    from pricemart.plans.reports import star
-
     branded = brand_at_price_date(fact, history)
     joined = star(branded, dates, fuels, None, date_cols=(), fuel_cols=("fueltype_name",))
     return joined.groupBy("price_date", "fueltype_name", "brand").agg(
@@ -219,3 +218,76 @@ def point_in_time_daily_summary(
         F.min("price_per_litre_aud").alias("lowest_price"),
         F.max("price_per_litre_aud").alias("highest_price"),
     )
+
+
+# DuckDB statements of the history jobs, used to check the Spark models. A
+# code listed with several tuples in one load keeps the smallest tuple, NULL
+# first, as the model does.
+_LISTINGS_SQL = f"""
+s AS ({STAGE_ALL_STATION_LOADS_SQL}),
+t AS (
+  SELECT station_code, loaded_at,
+         arg_min(struct_pack(station_name := station_name, brand := brand, address := address,
+                             latitude := latitude, longitude := longitude),
+                 (station_name IS NOT NULL, coalesce(station_name, ''), brand IS NOT NULL,
+                  coalesce(brand, ''), address IS NOT NULL, coalesce(address, ''),
+                  latitude IS NOT NULL, coalesce(latitude, 0), longitude IS NOT NULL,
+                  coalesce(longitude, 0))) AS t
+  FROM s WHERE station_code IS NOT NULL GROUP BY station_code, loaded_at
+)
+"""
+
+SNAPSHOT_STATIONS_SQL = f"""
+WITH {_LISTINGS_SQL},
+m AS (SELECT *, lag(t) OVER (PARTITION BY station_code ORDER BY loaded_at) AS p FROM t),
+v AS (SELECT * FROM m WHERE p IS NULL OR p IS DISTINCT FROM t)
+SELECT station_code, t.station_name AS station_name, t.brand AS brand, t.address AS address,
+       t.latitude AS latitude, t.longitude AS longitude, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY station_code ORDER BY loaded_at) AS valid_to
+FROM v
+"""
+
+STATION_HISTORY_AS_OF_SQL = f"""
+SELECT station_code, station_name, brand, address, latitude, longitude, valid_from
+FROM ({SNAPSHOT_STATIONS_SQL})
+WHERE valid_from <= TIMESTAMP '2026-04-20 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-04-20 00:00:00')
+"""
+
+STATION_LOAD_CHANGES_SQL = f"""
+WITH {_LISTINGS_SQL},
+loads AS (
+  SELECT loaded_at, lag(loaded_at) OVER (ORDER BY loaded_at) AS prev
+  FROM (SELECT DISTINCT timezone('UTC', loaded_at) AS loaded_at FROM station_loads)
+),
+cur AS (SELECT t.station_code, l.loaded_at, t.t FROM t JOIN loads l ON t.loaded_at = l.loaded_at
+        WHERE l.prev IS NOT NULL),
+prv AS (SELECT t.station_code, l.loaded_at, t.t FROM t JOIN loads l ON t.loaded_at = l.prev)
+SELECT coalesce(c.loaded_at, p.loaded_at) AS loaded_at, coalesce(c.station_code, p.station_code) AS station_code,
+       CASE WHEN p.station_code IS NULL THEN 'added' WHEN c.station_code IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type
+FROM cur c FULL OUTER JOIN prv p ON c.station_code = p.station_code AND c.loaded_at = p.loaded_at
+WHERE p.station_code IS NULL OR c.station_code IS NULL OR c.t IS DISTINCT FROM p.t
+"""
+
+POINT_IN_TIME_DAILY_SUMMARY_SQL = f"""
+WITH {STAR_SQL},
+h AS ({SNAPSHOT_STATIONS_SQL}),
+hf AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY station_code ORDER BY valid_from) = 1 THEN NULL
+                 ELSE valid_from END AS eff_from
+  FROM h
+),
+j AS (
+  SELECT f.*, hf.brand FROM fact f JOIN hf ON f.station_code = hf.station_code
+   AND (hf.eff_from IS NULL
+        OR hf.eff_from <= CAST(f.price_date AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)
+   AND (hf.valid_to IS NULL
+        OR hf.valid_to > CAST(f.price_date AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)
+)
+SELECT j.price_date, df.fueltype_name, j.brand, count(DISTINCT j.station_code) AS station_count,
+       {avg3_sql("j.price_per_litre_aud")} AS avg_price, min(j.price_per_litre_aud) AS lowest_price,
+       max(j.price_per_litre_aud) AS highest_price
+FROM j JOIN dd ON j.date_key = dd.date_key JOIN df ON j.fueltype_key = df.fueltype_key
+GROUP BY 1, 2, 3
+"""

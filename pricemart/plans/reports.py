@@ -241,14 +241,14 @@ def fuel_price_quantiles(daily: DataFrame, fuel_codes: DataFrame, accuracy: int
 # DuckDB statements of the reports, used to check the Spark models. DuckDB
 # averages decimals as doubles, so means are taken exactly in thousandths:
 # round-half-up of s/n is (2s + n) // 2n for the non-negative sums here.
-def _avg3_sql(x: str) -> str:
+def avg3_sql(x: str) -> str:
     return (
         f"CAST((2 * sum(CAST({x} * 1000 AS BIGINT)) + count({x})) // (2 * count({x})) * 0.001 "
         "AS DECIMAL(13,3))"
     )
 
 
-_STAR_SQL = f"""
+STAR_SQL = f"""
 fact AS ({FACT_PRICES_SQL}),
 dd AS ({DIM_DATE_SQL}),
 df AS ({DIM_FUEL_TYPE_SQL}),
@@ -256,9 +256,9 @@ ds AS ({DIM_STATION_SQL})
 """
 
 DAILY_SUMMARY_SQL = f"""
-WITH {_STAR_SQL}
+WITH {STAR_SQL}
 SELECT f.price_date, dd.year_month, df.fueltype_name, df.product_category, ds.brand,
-       count(DISTINCT f.station_key) AS station_count, {_avg3_sql("f.price_per_litre_aud")} AS avg_price,
+       count(DISTINCT f.station_key) AS station_count, {avg3_sql("f.price_per_litre_aud")} AS avg_price,
        min(f.price_per_litre_aud) AS lowest_price, max(f.price_per_litre_aud) AS highest_price
 FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
 JOIN ds ON f.station_key = ds.station_key
@@ -266,9 +266,9 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 PRICE_MOVEMENT_SQL = f"""
-WITH {_STAR_SQL},
+WITH {STAR_SQL},
 d AS (
-  SELECT f.price_date, df.fueltype_name, {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+  SELECT f.price_date, df.fueltype_name, {avg3_sql("f.price_per_litre_aud")} AS avg_price
   FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
   GROUP BY 1, 2
 ),
@@ -288,17 +288,17 @@ FROM k
 """
 
 BRAND_COVERAGE_SQL = f"""
-WITH {_STAR_SQL}
+WITH {STAR_SQL}
 SELECT ds.brand, count(DISTINCT f.station_key) AS station_count,
        count(DISTINCT f.fueltype_key) AS fuel_types_offered,
-       {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+       {avg3_sql("f.price_per_litre_aud")} AS avg_price
 FROM fact f JOIN ds ON f.station_key = ds.station_key JOIN df ON f.fueltype_key = df.fueltype_key
 WHERE f.price_date = (SELECT max(price_date) FROM fact)
 GROUP BY 1
 """
 
 CHEAPEST_STATIONS_SQL = f"""
-WITH {_STAR_SQL},
+WITH {STAR_SQL},
 j AS (
   SELECT df.fueltype_name, ds.station_name, ds.brand, ds.address, f.price_per_litre_aud
   FROM fact f JOIN df ON f.fueltype_key = df.fueltype_key JOIN ds ON f.station_key = ds.station_key
@@ -310,10 +310,10 @@ WHERE price_per_litre_aud = (SELECT min(price_per_litre_aud) FROM j j2 WHERE j2.
 """
 
 MONTHLY_SUMMARY_SQL = f"""
-WITH {_STAR_SQL}
+WITH {STAR_SQL}
 SELECT dd.year_month, df.fueltype_name, df.product_category, ds.brand,
        count(DISTINCT f.station_key) AS station_count, count(DISTINCT f.price_date) AS days_observed,
-       {_avg3_sql("f.price_per_litre_aud")} AS avg_price,
+       {avg3_sql("f.price_per_litre_aud")} AS avg_price,
        min(f.price_per_litre_aud) AS lowest_price, max(f.price_per_litre_aud) AS highest_price
 FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
 JOIN ds ON f.station_key = ds.station_key
@@ -321,9 +321,9 @@ GROUP BY 1, 2, 3, 4
 """
 
 WEEKDAY_PRICE_PROFILE_SQL = f"""
-WITH {_STAR_SQL}
+WITH {STAR_SQL}
 SELECT df.fueltype_name, dd.day_name, dd.is_weekend, count(*) AS observations,
-       {_avg3_sql("f.price_per_litre_aud")} AS avg_price
+       {avg3_sql("f.price_per_litre_aud")} AS avg_price
 FROM fact f JOIN dd ON f.date_key = dd.date_key JOIN df ON f.fueltype_key = df.fueltype_key
 GROUP BY 1, 2, 3
 """
@@ -430,7 +430,7 @@ GROUP BY 1, 2, 3
 """
 
 BRAND_PRICE_INDEX_SQL = f"""
-WITH {_STAR_SQL},
+WITH {STAR_SQL},
 b AS (
   SELECT f.price_date, df.fueltype_name, ds.brand, count(*) AS n,
          CAST(sum(CAST(f.price_per_litre_aud * 1000 AS BIGINT)) AS HUGEINT) AS s

@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Folders taken for local sessions that name no shared folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """Read and write timestamps as wall-clock values (UTC session zone)."""
@@ -31,9 +34,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for state and lineage cuts.
 
     Taken from ``spark.checkpoint.dir``. Only a local-mode session with
-    no such setting gets a folder of its own, registered as the
-    checkpoint directory; a cluster session without it is an error,
-    because a machine-local folder is not visible to other executors.
+    no such setting gets a folder of its own (one per application, also
+    registered as the checkpoint directory); a cluster session without it
+    is an error, because a machine-local folder is not visible to other
+    executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
@@ -44,10 +48,11 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a shared folder before running persistent jobs"
         )
-    root = tempfile.mkdtemp(prefix="pricemart-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="pricemart-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -35,8 +35,16 @@ CHANGE_FEED = "prices/new"
 
 
 def delta_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of change-feed payload rows from the landed JSON files."""
-    reader = spark.readStream.schema(schemas.PRICE_PAYLOADS).option("recursiveFileLookup", "true")
+    """Stream of change-feed payload rows from the landed JSON files.
+
+    Each file holds one payload document, possibly indented over many
+    lines, so files are parsed whole (``multiLine``).
+    """
+    reader = (
+        spark.readStream.schema(schemas.PRICE_PAYLOADS)
+        .option("recursiveFileLookup", "true")
+        .option("multiLine", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(landing).where(F.col("endpoint") == CHANGE_FEED)
