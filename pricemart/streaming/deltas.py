@@ -125,8 +125,15 @@ def ingest_price_deltas(
         )
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        daily_rows = daily_mod.daily_prices(staged_entries(batch), stations)
-        touched = store.merge(daily_rows, lambda existing, new: _latest_of(existing.unionByName(new)))
+        # The reduced batch is used twice (its dates, then the merge), so it
+        # is kept for the duration of the micro-batch.
+        daily_rows = daily_mod.daily_prices(staged_entries(batch), stations).persist()
+        try:
+            touched = store.merge(
+                daily_rows, lambda existing, new: _latest_of(existing.unionByName(new)), stage_batch=False
+            )
+        finally:
+            daily_rows.unpersist()
         if summary_store is not None and touched:
             days = store.read().where(F.col("price_date").isin(touched))
             summary_store.replace_dates(fuel_day_summary(days), touched)
