@@ -31,7 +31,7 @@ def _models(spark: SparkSession, root: str) -> WarehouseModels:
     return WarehouseModels.from_root(spark, root)
 
 
-def _stored_models(spark: SparkSession, root: str) -> WarehouseModels:
+def _models_sharing_daily(spark: SparkSession, root: str) -> WarehouseModels:
     """Models whose daily table is kept once computed, for jobs that read it several times."""
     ensure_utc(spark)
     return WarehouseModels.from_root(spark, root, reuse_daily=True)
@@ -84,33 +84,33 @@ def fact_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_models(spark, root).daily_summary()
+    return _models_sharing_daily(spark, root).daily_summary()
 
 
 def price_movement(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_models(spark, root).price_movement()
+    return _models_sharing_daily(spark, root).price_movement()
 
 
 def brand_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_models(spark, root).brand_coverage()
+    return _models_sharing_daily(spark, root).brand_coverage()
 
 
 def cheapest_stations(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_models(spark, root).cheapest_stations()
+    return _models_sharing_daily(spark, root).cheapest_stations()
 
 
 def approx_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.approx_brand_coverage(m.fact, m.dim_fuel_type, m.dim_station)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.monthly_summary(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)
 
 
 def weekday_price_profile(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.weekday_price_profile(m.fact, m.dim_date, m.dim_fuel_type)
 
 
@@ -119,12 +119,12 @@ def station_daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cheapest_by_postcode(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.cheapest_by_postcode(m.daily, m.fuel_codes)
 
 
 def stale_stations(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.stale_stations(m.daily, m.staged_stations)
 
 
@@ -149,7 +149,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return quality.check_relationships(m.fact, m.dim_station, m.dim_fuel_type, m.dim_date)
 
 
@@ -316,7 +316,7 @@ def station_load_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     h = history.station_history(read_table(spark, root, "station_loads"))
     return history.point_in_time_daily_summary(m.fact, m.dim_date, m.dim_fuel_type, h)
 
@@ -446,10 +446,10 @@ def station_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_spread_by_postcode(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.price_spread_by_postcode(m.daily, m.fuel_codes)
 
 
 def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
-    m = _stored_models(spark, root)
+    m = _models_sharing_daily(spark, root)
     return reports.brand_price_index(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)
