@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions import postcode_of, round_half_up
+from pricemart.operators.distinct import distinct_counts
 from pricemart.operators.joins import checked_broadcast
 from pricemart.plans.daily import DAILY_PRICES_SQL
 from pricemart.plans.marts import DIM_DATE_SQL, DIM_FUEL_TYPE_SQL, DIM_STATION_SQL, FACT_PRICES_SQL
@@ -124,12 +125,16 @@ def brand_coverage(fact: DataFrame, fuels: DataFrame, stations: DataFrame) -> Da
 
 
 def approx_brand_coverage(fact: DataFrame, fuels: DataFrame, stations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Brand coverage with HyperLogLog++ distinct counts (relative error ``rsd``)."""
+    """Brand coverage with HyperLogLog++ distinct counts, exact for small groups."""
     joined = star(on_latest_date(fact), None, fuels, stations, fuel_cols=())
-    return joined.groupBy("brand").agg(
-        F.approx_count_distinct("station_key", rsd).cast("double").alias("approx_station_count"),
-        F.approx_count_distinct("fueltype_key", rsd).cast("double").alias("approx_fuel_types"),
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price"),
+    counts = distinct_counts(
+        joined, ["brand"], {"approx_station_count": "station_key", "approx_fuel_types": "fueltype_key"}, rsd
+    )
+    avgs = joined.groupBy(F.col("brand").alias("_a_brand")).agg(
+        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price")
+    )
+    return counts.join(avgs, F.col("brand").eqNullSafe(F.col("_a_brand"))).select(
+        "brand", "approx_station_count", "approx_fuel_types", "avg_price"
     )
 
 
@@ -212,10 +217,9 @@ def stale_stations(daily: DataFrame, staged_stations: DataFrame, max_days: int =
 
 
 def approx_daily_station_counts(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of reporting stations per day and fuel code."""
-    return daily.groupBy("price_date", "fuel_type").agg(
-        F.approx_count_distinct("station_code", rsd).cast("double").alias("approx_station_count")
-    )
+    """Distinct reporting stations per day and fuel code: a HyperLogLog++ sketch per group,
+    recounted exactly where the group is small enough for hash collisions to matter."""
+    return distinct_counts(daily, ["price_date", "fuel_type"], {"approx_station_count": "station_code"}, rsd)
 
 
 def fuel_price_quantiles(daily: DataFrame, fuel_codes: DataFrame, accuracy: int = 10_000) -> DataFrame:
