@@ -99,9 +99,11 @@ def daily_prices(staged_prices: DataFrame, staged_stations: DataFrame) -> DataFr
 # DuckDB statement of the daily table, used to check the Spark model. Among
 # repeated station codes it takes the smallest attribute tuple (NULL first), as
 # the model.
-DAILY_PRICES_SQL = f"""
-WITH ss AS ({STAGE_STATIONS_SQL}),
-sp AS ({STAGE_PRICES_SQL}),
+def daily_prices_sql(stations_sql: str, prices_sql: str) -> str:
+    """The daily table over staged stations and staged prices given as SQL."""
+    return f"""
+WITH ss AS ({stations_sql}),
+sp AS ({prices_sql}),
 st AS (
   SELECT station_code,
          arg_min(struct_pack(brand := brand, station_name := station_name, address := address,
@@ -129,3 +131,6 @@ SELECT r.station_code, r.fuel_type, r.price,
 FROM r JOIN st ON r.station_code = st.station_code
 WHERE r.rn = 1
 """
+
+
+DAILY_PRICES_SQL = daily_prices_sql(STAGE_STATIONS_SQL, STAGE_PRICES_SQL)
