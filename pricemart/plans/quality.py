@@ -12,7 +12,8 @@ from pricemart.functions import parse_decimal, parse_wallclock, trim_spaces
 from pricemart.operators import checks
 from pricemart.operators.joins import checked_broadcast
 from pricemart.plans.marts import ENRICH_STATIONS_SQL, UNMATCHED_CONFIDENCE
-from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, wallclock_sql
+from pricemart.plans.reports import STAR_SQL
+from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, decimal_sql, wallclock_sql
 
 TESTED_PRICE_COLUMNS = ["station_code", "fuel_type", "price", "last_updated"]
 
@@ -367,3 +368,43 @@ SELECT * FROM (
   FROM r
 ) WHERE reason IS NOT NULL
 """
+
+BRAND_VARIANTS_SQL = f"""
+WITH ss AS ({STAGE_STATIONS_SQL}),
+p AS (
+  SELECT lower(brand) AS brand_normalized, brand, count(DISTINCT station_code) AS station_count
+  FROM ss WHERE brand IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM p
+WHERE brand_normalized IN (SELECT brand_normalized FROM p GROUP BY 1 HAVING count(*) > 1)
+"""
+
+STATION_GEO_ISSUES_SQL = f"""
+WITH c AS (
+  SELECT trim(stationid, ' ') AS station_id, trim(code, ' ') AS station_code,
+         latitude AS latitude_text, longitude AS longitude_text,
+         {decimal_sql("latitude", 10, 6)} AS lat, {decimal_sql("longitude", 10, 6)} AS lon
+  FROM station_loads WHERE loaded_at = (SELECT max(loaded_at) FROM station_loads)
+),
+i AS (
+  SELECT *, CASE WHEN lat IS NULL OR lon IS NULL THEN 'missing'
+                 WHEN lat = 0 OR lon = 0 THEN 'zero'
+                 WHEN lat NOT BETWEEN {STATE_LATITUDE[0]} AND {STATE_LATITUDE[1]}
+                   OR lon NOT BETWEEN {STATE_LONGITUDE[0]} AND {STATE_LONGITUDE[1]} THEN 'out_of_area'
+            END AS issue
+  FROM c
+)
+SELECT station_id, station_code, latitude_text, longitude_text, issue FROM i WHERE issue IS NOT NULL
+"""
+
+CHECK_RELATIONSHIPS_SQL = f"""
+WITH {STAR_SQL}
+SELECT 'station' AS relationship, price_key, station_key AS key_value FROM fact
+WHERE station_key IS NOT NULL AND station_key NOT IN (SELECT station_key FROM ds WHERE station_key IS NOT NULL)
+UNION ALL
+SELECT 'fuel_type', price_key, fueltype_key FROM fact
+WHERE fueltype_key IS NOT NULL AND fueltype_key NOT IN (SELECT fueltype_key FROM df WHERE fueltype_key IS NOT NULL)
+UNION ALL
+SELECT 'date', price_key, CAST(date_key AS VARCHAR) FROM fact
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dd WHERE date_key IS NOT NULL)
+"""
