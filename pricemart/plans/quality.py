@@ -408,3 +408,48 @@ UNION ALL
 SELECT 'date', price_key, CAST(date_key AS VARCHAR) FROM fact
 WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dd WHERE date_key IS NOT NULL)
 """
+
+
+def _data_tests_sql() -> str:
+    from pricemart.plans import marts, reports
+    from pricemart.plans.daily import DAILY_PRICES_SQL
+
+    tables = {
+        "fuel_codes": "SELECT * FROM fuel_codes",
+        "brand_register": "SELECT * FROM brand_register",
+        "stage_stations": STAGE_STATIONS_SQL,
+        "stage_prices": STAGE_PRICES_SQL,
+        "daily_prices": DAILY_PRICES_SQL,
+        "enrich_stations": marts.ENRICH_STATIONS_SQL,
+        "dim_station": marts.DIM_STATION_SQL,
+        "dim_fuel_type": marts.DIM_FUEL_TYPE_SQL,
+        "dim_date": marts.DIM_DATE_SQL,
+        "fact_prices": marts.FACT_PRICES_SQL,
+        "daily_summary": reports.DAILY_SUMMARY_SQL,
+        "price_movement": reports.PRICE_MOVEMENT_SQL,
+        "brand_coverage": reports.BRAND_COVERAGE_SQL,
+        "cheapest_stations": reports.CHEAPEST_STATIONS_SQL,
+    }
+    parts = []
+    for table, not_null, unique in NOT_NULL_AND_UNIQUE_RULES:
+        for c in not_null:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM t_{table}"
+            )
+        for c in unique:
+            parts.append(
+                f"SELECT '{table}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM t_{table} "
+                f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+            )
+    for child, col, parent, field in RELATIONSHIP_RULES:
+        parts.append(
+            f"SELECT '{child}', '{col}', 'relationships', count(*) FROM t_{child} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {field} FROM t_{parent} WHERE {field} IS NOT NULL)"
+        )
+    ctes = ",\n".join(f"t_{name} AS ({sql})" for name, sql in tables.items())
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of the 39 data-test failure counts over a full build.
+RUN_DATA_TESTS_SQL = _data_tests_sql()
