@@ -84,55 +84,67 @@ def fact_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Station count and price range per day, fuel name, category and brand."""
     return _models_sharing_daily(spark, root).daily_summary()
 
 
 def price_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each fuel name's rounded daily average."""
     return _models_sharing_daily(spark, root).price_movement()
 
 
 def brand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stations, fuels and mean price per brand on the latest date."""
     return _models_sharing_daily(spark, root).brand_coverage()
 
 
 def cheapest_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest stations per fuel name on the latest date, ties kept."""
     return _models_sharing_daily(spark, root).cheapest_stations()
 
 
 def approx_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Brand coverage with sketched distinct counts."""
     m = _models_sharing_daily(spark, root)
     return reports.approx_brand_coverage(m.fact, m.dim_fuel_type, m.dim_station)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly station count, observed days and price range per fuel and brand."""
     m = _models_sharing_daily(spark, root)
     return reports.monthly_summary(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)
 
 
 def weekday_price_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily price per fuel name and weekday."""
     m = _models_sharing_daily(spark, root)
     return reports.weekday_price_profile(m.fact, m.dim_date, m.dim_fuel_type)
 
 
 def station_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each station and fuel's daily price with the previous observed day's."""
     return reports.station_daily_series(_models(spark, root).daily)
 
 
 def cheapest_by_postcode(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest stations per postcode and fuel name on the latest daily date."""
     m = _models_sharing_daily(spark, root)
     return reports.cheapest_by_postcode(m.daily, m.fuel_codes)
 
 
 def stale_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Listed stations without a daily price in the week before the latest date."""
     m = _models_sharing_daily(spark, root)
     return reports.stale_stations(m.daily, m.staged_stations)
 
 
 def approx_daily_station_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting stations per day and fuel code, sketched."""
     return reports.approx_daily_station_counts(_models(spark, root).daily)
 
 
 def fuel_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile prices per day and fuel name."""
     m = _models(spark, root)
     return reports.fuel_price_quantiles(m.daily, m.fuel_codes)
 
@@ -141,44 +153,54 @@ def fuel_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged price rows with a NULL tested column, once per such column."""
     return quality.check_not_null(_models(spark, root).staged_prices)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Station codes listed more than once in the current load."""
     return quality.check_unique(_models(spark, root).staged_stations)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose station, fuel or date key has no dimension row."""
     m = _models_sharing_daily(spark, root)
     return quality.check_relationships(m.fact, m.dim_station, m.dim_fuel_type, m.dim_date)
 
 
 def load_quality_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and problem counts per raw price load."""
     m = _models(spark, root)
     return quality.load_quality_by_load(m.raw_prices, m.staged_stations, m.fuel_codes)
 
 
 def duplicate_price_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price rows loaded more than once, with their copies."""
     return quality.duplicate_price_rows(_models(spark, root).raw_prices)
 
 
 def unmatched_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Brands that match no registry entry, with their station counts."""
     return quality.unmatched_brands(_models(spark, root).enriched)
 
 
 def brand_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Brands written several ways in the current station load."""
     return quality.brand_variants(_models(spark, root).staged_stations)
 
 
 def station_geo_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Stations with missing, zero or out-of-area coordinates."""
     return quality.station_geo_issues(_models(spark, root).raw_stations)
 
 
 def update_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct observations, active days and busiest day per station and fuel."""
     return quality.update_counts(_models(spark, root).staged_prices)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Valid observations per date and how many arrived after the lookback."""
     return quality.late_arrival_report(_models(spark, root).staged_prices)
 
 
@@ -191,14 +213,17 @@ NEARBY_POINT = (-33.8688, 151.2093)
 
 
 def current_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid price per station code and fuel."""
     return lookups.current_prices(_models(spark, root).staged_prices)
 
 
 def price_changes(spark: SparkSession, root: str, since: dt.datetime = CHANGES_SINCE) -> DataFrame:
+    """Staged observations updated after ``since``."""
     return lookups.price_changes(_models(spark, root).staged_prices, since)
 
 
 def station_prices(spark: SparkSession, root: str, codes=WATCHED_STATIONS) -> DataFrame:
+    """Current prices at the given station codes."""
     return lookups.station_prices(lookups.current_prices(_models(spark, root).staged_prices), codes)
 
 
@@ -210,6 +235,7 @@ def nearby_prices(
     radius_km: float = 5.0,
     ascending: bool = True,
 ) -> DataFrame:
+    """One fuel's current prices within a radius of a point."""
     m = _models(spark, root)
     current = lookups.current_prices(m.staged_prices)
     return lookups.nearby_prices(current, m.staged_stations, fuel, point[0], point[1], radius_km, ascending)
@@ -218,12 +244,14 @@ def nearby_prices(
 def location_prices(
     spark: SparkSession, root: str, fuel: str = "E10", location: str = "2000", ascending: bool = True
 ) -> DataFrame:
+    """One fuel's current prices in a postcode or suburb."""
     m = _models(spark, root)
     current = lookups.current_prices(m.staged_prices)
     return lookups.location_prices(current, m.staged_stations, fuel, location, ascending)
 
 
 def answer_station_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Station requests answered with prices known at each request time."""
     ensure_utc(spark)
     return requests.answer_station_requests(
         read_table(spark, root, "price_requests"), stage_prices_of(spark, root)
@@ -231,6 +259,7 @@ def answer_station_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_nearby_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Radius requests answered with prices known at each request time."""
     ensure_utc(spark)
     return requests.answer_nearby_requests(
         read_table(spark, root, "price_requests"),
@@ -240,6 +269,7 @@ def answer_nearby_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_location_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Postcode or suburb requests answered with prices known at each request time."""
     ensure_utc(spark)
     return requests.answer_location_requests(
         read_table(spark, root, "price_requests"),
@@ -249,6 +279,7 @@ def answer_location_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_prices_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw price row of ``root``, staged."""
     return staging.stage_prices(read_table(spark, root, "price_loads"))
 
 
@@ -305,17 +336,20 @@ def snapshot_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_history_as_of(spark: SparkSession, root: str, moment: dt.datetime = HISTORY_MOMENT) -> DataFrame:
+    """Station attributes as they were at ``moment``."""
     ensure_utc(spark)
     h = history.station_history(read_table(spark, root, "station_loads"))
     return history.history_as_of(h, moment)
 
 
 def station_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stations added, removed or changed between consecutive loads."""
     ensure_utc(spark)
     return history.load_changes(read_table(spark, root, "station_loads"))
 
 
 def point_in_time_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summary by the brand each station carried on the price date."""
     m = _models_sharing_daily(spark, root)
     h = history.station_history(read_table(spark, root, "station_loads"))
     return history.point_in_time_daily_summary(m.fact, m.dim_date, m.dim_fuel_type, h)
@@ -446,10 +480,12 @@ def station_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_spread_by_postcode(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest, highest and spread of daily prices per day, postcode and fuel."""
     m = _models_sharing_daily(spark, root)
     return reports.price_spread_by_postcode(m.daily, m.fuel_codes)
 
 
 def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's mean daily price against the market's, per day and fuel."""
     m = _models_sharing_daily(spark, root)
     return reports.brand_price_index(m.fact, m.dim_date, m.dim_fuel_type, m.dim_station)
