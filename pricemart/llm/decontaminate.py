@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words: runs of ASCII digits, lower-case letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: all ASCII characters but digits and lower-case letters.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Benchmark windows are broadcast in blocks of at most this many.
 BLOCK_WINDOWS = 500_000
 
@@ -23,7 +23,7 @@ BLOCK_WINDOWS = 500_000
 def benchmark_hits(
     docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5,
     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Words of each document that lie in a window of a benchmark item.
 
     Only A-Z is put in lower case. An item's windows are its runs of
@@ -56,7 +56,7 @@ def benchmark_hits(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.collect_set(F.when(F.col("items").isNotNull(), F.struct("at", "width"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
+    )
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["width"] - 1)))
     n_hit = F.size(F.array_distinct(covered)).cast("long")
     return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), "items", (F.size("spans") > 0).alias("contaminated"))
@@ -65,7 +65,7 @@ def benchmark_hits(
 def _words(text: Column) -> Column:
     """Words of a text; none for a null text."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    found = F.regexp_extract_all(F.translate(text.cast("string"), upper, lower), F.lit(WORD), F.lit(0))
+    found = F.array_remove(F.split(F.translate(text.cast("string"), upper, lower), GAP), "")
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -87,11 +87,12 @@ def _hits(source: DataFrame, windows: DataFrame, widths: list[int], gram: int) -
             windows.where(F.col("width") == w).select(F.split("passage", " ").alias("words"), "width").select("width", fingerprints("words", w, gram)[0].alias("mark"))
             for w in widths
         ],
-    ).distinct().withColumnRenamed("width", "mark_width")
+    ).distinct().withColumnRenamed("width", "mark_width")
     out = source.withColumn("n_words", F.size("words"))
     # The windows of all widths in a row, the widest first, led by an entry for the document itself.
     lead = F.array(F.lit(None).cast("bigint"))
-    out = out.select("*", F.posexplode(F.concat(lead, *(fingerprints("words", w, gram) for w in widths))).alias("place", "mark"))
+    out = out.withColumn("marks", F.concat(lead, *(fingerprints("words", w, gram) for w in widths)))
+    out = out.select("row", "doc_id", "words", "n_words", F.posexplode_outer("marks").alias("place", "mark"))
     width, at, before = F.lit(None).cast("int"), F.lit(None).cast("int"), F.lit(0)
     for w in widths:
         here = F.greatest(F.lit(0), F.col("n_words") - w + 1)

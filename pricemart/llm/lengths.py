@@ -42,7 +42,7 @@ def summed(histogram: DataFrame) -> DataFrame:
     ranges = ranges.select(
         "range", F.coalesce(F.sum("docs_in").over(before), F.lit(0)).alias("docs_before"), F.coalesce(F.sum("tokens_in").over(before), F.lit(0)).alias("tokens_before"),
         F.sum("docs_in").over(Window.partitionBy()).alias("all_documents"),
-    )
+    )
     so_far = Window.partitionBy("range").orderBy("n_tokens")
     docs = F.col("docs_before") + F.sum("documents").over(so_far)
     tokens = F.col("tokens_before") + F.sum("tokens").over(so_far)
@@ -51,7 +51,7 @@ def summed(histogram: DataFrame) -> DataFrame:
     return out.select(
         "n_tokens", "documents", longer.alias("documents_longer"), "total_tokens",
         (F.col("total_tokens") + longer * F.col("n_tokens")).alias("truncated_tokens"), (F.col("upto") / F.col("all_documents")).alias("quantile"),
-    )
+    )
 
 
 @lru_cache(maxsize=1)

@@ -17,8 +17,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.session import ensure_checkpoint_dir
-
 #: Slots of a cycle. Weights are rounded to multiples of one slot.
 CYCLE = 10_000
 
@@ -57,40 +55,38 @@ def schedule(shares: dict[str, int]) -> list[tuple[str, int]]:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float], block: int = 100_000, source: str = "source", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """All rows and columns of ``docs`` with their ``slot`` and ``place`` in the mix.
+    """Where each document goes in the mix: ``doc_id``, ``source``, ``slot`` and ``place``.
 
     ``weights`` gives each source's share of the characters. A block holds the
     documents that begin within ``block`` characters of their source, laid end
-    to end in a random but repeatable order. Reading rows by ``slot``, then
-    ``place`` (characters before the document in its source), gives the mix.
-    When a source has run out, its slots stay empty and the others keep their
-    rates. Sources without a weight, or with a weight of 0, and null sources
-    come last, after all slots: their ``slot`` is null. An empty or null text
-    takes one character. Columns named ``slot`` or ``place`` are replaced.
+    to end in a random but repeatable order. Reading documents by ``slot``,
+    then ``place`` (characters before the document in its source), gives the
+    mix. When a source has run out, its slots stay empty and the others keep
+    their rates. Sources without a weight or with weight 0 and null sources
+    come after all slots: their ``slot`` is null. An empty or null text takes
+    one character. Null and repeated identifiers have a row each. Other
+    columns are left out.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    spark = docs.sparkSession
-    rows = docs.drop("slot", "place")
     size = F.greatest(F.lit(1), F.coalesce(F.length(F.col(text).cast("string")), F.lit(1))).cast("long")
-    # Characters before each document: sums over many small groups per source, then over the groups.
-    mixed = F.xxhash64(F.col(doc_id), F.lit(1))
-    keyed = rows.withColumns({"_group": F.shiftright(mixed, 52), "_rank": mixed, "_size": size})
-    groups = keyed.groupBy(F.col(source).alias("_source"), "_group").agg(F.sum("_size").alias("_sum"))
-    before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.select("_source", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    order = Window.partitionBy(source, "_group").orderBy("_rank", doc_id, text).rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.coalesce(F.sum("_size").over(order), F.lit(0))
-    placed = keyed.withColumn("_inside", inside).join(groups.withColumnRenamed("_group", "_g"), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_g")), "left")
-    placed = placed.withColumn("place", F.col("_before") + F.col("_inside"))
+    rank = F.xxhash64(F.col(doc_id), F.lit(1))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), size.alias("size"), rank.alias("rank"))
+    # Characters before each document: sums within many small groups per source, and over the groups.
+    rows = rows.withColumn("group", F.shiftright("rank", 50))
+    before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("source", "group").agg(F.sum("size").alias("held"))
+    groups = groups.select(F.col("source").alias("of"), F.col("group").alias("in_group"), F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
+    order = Window.partitionBy("source", "group").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(order), F.lit(0)))
+    placed = placed.join(groups, F.col("source").eqNullSafe(F.col("of")) & (F.col("group") == F.col("in_group")))
+    placed = placed.select("doc_id", "source", (F.col("ahead") + F.col("inside")).alias("place")).withColumn("number", F.expr(f"place div {int(block)}"))
+    spark = docs.sparkSession
     shares = cycle_shares(weights) if any(w > 0 for w in weights.values()) else {}
-    cycle = spark.createDataFrame([(s, j, slot, shares[s]) for slot, (s, j) in enumerate(schedule(shares))] if shares else [], "_name string, _block long, _slot long, _share long")
-    rates = spark.createDataFrame(list(shares.items()), "_name string, _share long")
-    number = F.expr(f"place div {int(block)}")
-    placed = placed.join(F.broadcast(rates), F.col(source).cast("string") == F.col("_name"), "left").drop("_name")
-    placed = placed.withColumns({"_turn": F.expr(f"(place div {int(block)}) div _share"), "_in_turn": number % F.col("_share")}).drop("_share")
-    placed = placed.join(F.broadcast(cycle), (F.col(source).cast("string") == F.col("_name")) & (F.col("_in_turn") == F.col("_block")), "left")
-    slot = F.col("_turn") * sum(shares.values()) + F.col("_slot")
-    return placed.select(*(F.col(f"`{c}`") for c in rows.columns), slot.alias("slot"), "place")
+    rates = spark.createDataFrame(list(shares.items()), "source string, share long")
+    cycle = spark.createDataFrame([(s, j, slot) for slot, (s, j) in enumerate(schedule(shares))], "source string, turn long, at long")
+    placed = placed.join(F.broadcast(rates), "source", "left").withColumn("turn", F.col("number") % F.col("share"))
+    placed = placed.join(F.broadcast(cycle), ["source", "turn"], "left")
+    slot = F.expr("number div share") * sum(shares.values()) + F.col("at")
+    return placed.select("doc_id", "source", slot.alias("slot"), "place")
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text") -> dict[str, float]:

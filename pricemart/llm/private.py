@@ -10,13 +10,16 @@ reported as spans of the kind ``term`` and removed with the rest.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricemart.llm import hashing
 from pricemart.session import ensure_checkpoint_dir
@@ -145,3 +148,29 @@ def redact(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
             out += [text[done:start], f"<{kind}>"]
         done = max(done, end)
     return "".join((*out, text[done:]))
+
+
+def summarise(found: DataFrame) -> DataFrame:
+    """Counts by kind, a digest of the pattern spans and all spans as text, per row of ``find_private``."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def redact_documents(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with every span that ``find_private`` reported replaced by its kind.
+
+    All columns and rows stay. Rows without spans keep their text as it is.
+    """
+    spans = found.where(F.size("spans") > 0).select(F.col("row").alias("_row"), F.to_json("spans").alias("_spans")).dropDuplicates(["_row"])
+    key = F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
+    joined = docs.join(spans, key == F.col("_row"), "left")
+    cleaned = F.pandas_udf(_redacted, StringType())(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans"))
+    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cleaned)).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def _redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    parse = lambda s: [(x["kind"], x["start"], x["end"]) for x in json.loads(s)]
+    return pd.Series([redact(t, parse(s)) if s else None for t, s in zip(texts, spans)], dtype=object)
