@@ -5,10 +5,9 @@ n-gram incidence matrix with its transpose. Only few of its entries matter,
 and blocks of the matrix tell which: two documents within the similarity may
 differ in so many n-grams at most, a number that follows from their sizes.
 With the n-grams dealt by hash into more blocks than that, the two rows agree
-in at least one whole block. Documents that agree in a block are multiplied,
-all others are not, and pairs whose sizes alone rule out the similarity are
-discarded before their overlap is counted. Frequent n-grams do no harm, since
-a block agrees only if everything in it does.
+in at least one whole block. Rows that agree in a block are multiplied, all
+others are discarded unseen. Frequent n-grams do no harm, since a block agrees
+only if everything in it does.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm import exchange, hashing
@@ -28,8 +27,12 @@ _SETS = "doc_id long, n_shingles long, set_a long, set_b long"
 _SENT = "bucket int, n int, keys binary, docs binary"
 _MEMBERS = "block long, doc_id long"
 _SHINGLES = "doc_id long, shingles array<long>"
-#: Rounds in which documents that agree in a block are compared with one of them only.
-_HUB_ROUNDS = 3
+#: A strip of the incidence matrix holds at most about this many n-grams and documents.
+_STRIP_SHINGLES, _STRIP_DOCS = 1_000_000, 1_024
+#: N-grams whose columns are multiplied at once.
+_COLUMNS = 4_096
+#: Blocks with so few n-grams often agree by chance and are used only where they are needed.
+_WEAK_BLOCK = 2
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -64,41 +67,69 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
 
 
 def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Enough links between documents that agree in a block to join every component.
+    """Links between documents that agree in a block, enough to join every component.
 
-    Comparing all pairs of a large group of near copies would grow with its
-    square. So each block first compares its documents with one of them, in a
-    few rounds with another one each. Then only documents that are not yet in
-    the component most common in their block are compared with all others in
-    it that lie in another component, which leaves no pair undecided.
+    Documents connected by common blocks form a cluster, whose rows of the
+    incidence matrix are multiplied with each other. A large cluster is cut
+    into strips of rows, and each pair of strips is multiplied on its own.
     """
-    parts = members.withColumn("component", F.col("doc"))
-    links = None
-    for turn in range(_HUB_ROUNDS + 1):
-        if turn < _HUB_ROUNDS:
-            one = F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "n", "component")) if turn else F.min(F.struct("doc", "n", "component"))
-            side = parts.groupBy("block").agg(one.alias("one")).select("block", "one.*")
-        else:
-            sizes = parts.groupBy("block", "component").count()
-            main = sizes.groupBy("block").agg(F.max(F.struct("count", "component")).alias("main")).select("block", F.col("main.component").alias("main"))
-            side = parts.join(main, "block").where("component != main").drop("main")
-        side = side.select("block", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-        close = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
-        pairs = parts.join(side, "block").where((F.col("component") != F.col("component_b")) & close)
-        pairs = pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
-        found = _overlapping(pairs, shingles, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        if turn < _HUB_ROUNDS and not found.isEmpty():
-            reached = connected_components(links).withColumnRenamed("node", "doc")
-            parts = members.join(reached, "doc", "left").withColumn("component", F.coalesce("component", "doc")).checkpoint()
-    return links
-
-
-def _overlapping(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
+    low = members.groupBy("block").agg(F.min("doc").alias("low"))
+    clusters = connected_components(members.join(low, "block").select("doc", "low").distinct(), "doc", "low")
+    rows = shingles.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").withColumn("n", F.size("shingles"))
+    sizes = rows.groupBy("component").agg(F.sum("n").alias("held"), F.count("*").alias("docs"))
+    total = sizes.agg(F.sum("held")).first()[0] or 0
+    strips = F.ceil(F.greatest(F.col("held") / _STRIP_SHINGLES, F.col("docs") / _STRIP_DOCS)).cast("int")
+    rows = rows.join(sizes.select("component", strips.alias("strips")), "component")
+    rows = rows.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
+    # Small clusters share a task's call; a pair of strips has one to itself.
+    batch = F.when(F.col("strips") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(1 + total // _STRIP_SHINGLES))).otherwise(F.col("component"))
+    rows = rows.select(batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"), "component", "doc_id", "shingles")
+    return rows.groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
+
+
+def _multiply(percent: int):
+    def multiply(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")])
+        cluster, docs = table["component"].to_numpy(), table["doc_id"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        sizes, grams = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
+        ends, found = np.cumsum(sizes), []
+        cuts = [0, *(np.flatnonzero(np.diff(cluster)) + 1).tolist(), len(docs)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a > 1:
+                first = linked(sizes[a:b], grams[ends[a] - sizes[a] : ends[b - 1]], percent)
+                joined = np.flatnonzero(first != np.arange(b - a))
+                found.append((docs[a + joined], docs[a + first[joined]]))
+        pairs = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, np.int64)] * 2
+        return pa.table(pairs, names=["a", "b"])
+
+    return multiply
+
+
+def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that it reaches by links, from the overlaps of all."""
+    _, column, held = np.unique(grams, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    shared = held > 1
+    used = shared[column]
+    column, row = (np.cumsum(shared) - 1)[column[used]], row[used]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    overlap = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    for at in range(0, int(shared.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [at, at + _COLUMNS])
+        strip = np.zeros((len(sizes), min(_COLUMNS, int(shared.sum()) - at)), dtype=np.float32)
+        strip[row[a:b], column[a:b] - at] = 1
+        overlap += strip @ strip.T
+    both = overlap.astype(np.int64)
+    close = both * 100 >= (sizes[:, None] + sizes - both) * percent
+    np.fill_diagonal(close, True)
+    first = np.arange(len(sizes))
+    while True:
+        nearer = np.where(close, first, len(sizes)).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
 
 
 def _sets(ids: pa.Array, texts: pa.Array, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -169,9 +200,11 @@ def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.
 def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the blocks of each set and the number of the set they belong to.
 
-    A set with more empty blocks than there are spare ones adds the n-grams
-    of which it must share one with any similar set: two such sets always
-    meet there, if not in a block.
+    Two similar sets agree in more blocks than the spare ones. So a set may
+    leave out blocks with few n-grams, which frequent n-grams would fill alike
+    in many sets, unless it has more of them than spare ones. A set with more
+    empty blocks than that adds the n-grams of which it must share one with
+    any similar set: two such sets always meet there, if not in a block.
     """
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
     begins, differ, blocks = size_levels(percent, int(sizes.max(initial=1)) * 2)
@@ -191,10 +224,15 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
         if not len(new):
             continue
         names = (at[who[new]] << 32 | block[new]).astype(np.uint64)
-        keys.append(hashing.mix(np.add.reduceat(contents[used], new) ^ hashing.mix(names + np.uint64(1))))
-        owners.append(who[new])
+        found = hashing.mix(np.add.reduceat(contents[used], new) ^ hashing.mix(names + np.uint64(1)))
+        strong = np.diff(new, append=len(place)) > _WEAK_BLOCK
+        spare = blocks[at] - differ[at] - 1
+        enough = count - np.bincount(who[new][strong], minlength=len(sets)) <= spare
+        kept = strong | ~enough[who[new]]
+        keys.append(found[kept])
+        owners.append(who[new][kept])
         filled = np.bincount(who[new], minlength=len(sets))
-        for i in np.flatnonzero((count > 0) & (count - filled > blocks[at] - differ[at] - 1)):
+        for i in np.flatnonzero((count > 0) & (count - filled > spare)):
             shared = sets[i][: len(sets[i]) * (100 - percent) // 100 + 1]
             keys.append(hashing.mix(shared ^ np.uint64(int(at[i]) + 1)))
             owners.append(np.full(len(shared), i))
