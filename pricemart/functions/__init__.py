@@ -5,7 +5,7 @@ whole-stage code generation; none of them is a Python UDF.
 """
 
 from pricemart.functions.geo import haversine_km, postcode_of, suburb_of
-from pricemart.functions.keys import NULL_KEY_PART, cents_to_dollars, round_half_up, surrogate_key
+from pricemart.functions.keys import NULL_KEY_PART, cents_to_dollars, mean_half_up, round_half_up, surrogate_key
 from pricemart.functions.text import parse_decimal, parse_wallclock, trim_spaces
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "parse_decimal",
     "parse_wallclock",
     "postcode_of",
+    "mean_half_up",
     "round_half_up",
     "suburb_of",
     "surrogate_key",

@@ -36,6 +36,16 @@ def round_half_up(c: Column | str, places: int) -> Column:
     return F.round(_col(c), places)
 
 
+def mean_half_up(c: Column | str, places: int) -> Column:
+    """Mean of a decimal column, rounded half up once.
+
+    ``avg`` rounds to a few digits of its own first, which can lift a mean
+    just below a half over it. The exact sum over the count cannot.
+    """
+    exact = F.sum(_col(c)) / F.count(_col(c)).cast("decimal(20,0)")
+    return F.round(exact, places).cast(f"decimal({10 + places},{places})")
+
+
 def cents_to_dollars(c: Column | str, places: int = 3) -> Column:
     """Cents per litre to dollars per litre, rounded half up: decimal(12,3)."""
     return F.round(_col(c) / F.lit(100), places)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 # Exponents, NaN, infinity and any other text are rejected.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Day-first 24-hour observation time: d/M/yyyy H:m:s, one or two digits
 # for every part but the four-digit year.
-WALLCLOCK = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+WALLCLOCK = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,14 +1,4 @@
-"""Distinct counts that are approximate for large groups and exact for small ones.
-
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-group, so its cost does not grow with the number of distinct values; its
-relative error is about ``rsd`` for large groups. For small groups the
-error is dominated by hash collisions between a handful of values, and one
-collision in ten values is already a 10% error. Groups whose estimate is
-below ``exact_below`` are therefore recounted exactly: they hold few
-distinct values by definition, and the recount pre-aggregates the distinct
-(group, value) pairs on the map side before shuffling.
-"""
+"""Approximate distinct counts from one sketch per group."""
 
 from __future__ import annotations
 
@@ -17,40 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Estimates below this are replaced by exact counts.
-DEFAULT_EXACT_BELOW = 1000
+#: Base-2 logarithm of a sketch's size: an error of about 1% for large
+#: groups, and next to none while a group has fewer values than that size.
+SKETCH_SIZE = 14
 
 
-def distinct_counts(
-    df: DataFrame,
-    groups: Sequence[str],
-    counts: dict[str, str],
-    rsd: float = 0.01,
-    exact_below: int = DEFAULT_EXACT_BELOW,
-) -> DataFrame:
+def distinct_counts(df: DataFrame, groups: Sequence[str], counts: dict[str, str]) -> DataFrame:
     """Per group of ``groups``, one double column per ``{output: column}`` in ``counts``.
 
     NULL values are not counted; NULL group keys form their own group.
     """
-    estimates = df.groupBy(*groups).agg(
-        *[F.approx_count_distinct(col, rsd).alias(out) for out, col in counts.items()]
-    )
-    result = estimates
-    for out, col in counts.items():
-        small = estimates.where(F.col(out) < exact_below).select(*[F.col(g).alias(f"_s_{g}") for g in groups])
-        same_group = [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups]
-        exact = (
-            df.join(small, same_group, "left_semi")
-            .where(F.col(col).isNotNull())
-            .select(*groups, col)
-            .distinct()
-            .groupBy(*groups)
-            .agg(F.count(F.lit(1)).alias(f"_x_{out}"))
-            .select(*[F.col(g).alias(f"_x_{g}") for g in groups], f"_x_{out}")
-        )
-        on = [F.col(g).eqNullSafe(F.col(f"_x_{g}")) for g in groups]
-        result = result.join(exact, on, "left").select(
-            *[c for c in result.columns if c != out],
-            F.coalesce(F.col(f"_x_{out}"), F.col(out)).cast("double").alias(out),
-        )
-    return result.select(*groups, *counts.keys())
+    sketches = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col).cast("string"), SKETCH_SIZE)).cast("double").alias(out)
+        for out, col in counts.items()
+    ]
+    return df.groupBy(*groups).agg(*sketches)

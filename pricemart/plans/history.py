@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricemart.functions import round_half_up
+from pricemart.functions import mean_half_up
 from pricemart.operators.joins import checked_broadcast
 from pricemart.plans.reports import STAR_SQL, avg3_sql, star
 from pricemart.plans.staging import STAGE_ALL_STATION_LOADS_SQL, stage_stations
@@ -214,7 +214,7 @@ def point_in_time_daily_summary(
     joined = star(branded, dates, fuels, None, date_cols=(), fuel_cols=("fueltype_name",))
     return joined.groupBy("price_date", "fueltype_name", "brand").agg(
         F.count_distinct("station_code").alias("station_count"),
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price"),
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price"),
         F.min("price_per_litre_aud").alias("lowest_price"),
         F.max("price_per_litre_aud").alias("highest_price"),
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.functions import postcode_of, round_half_up
+from pricemart.functions import postcode_of, mean_half_up, round_half_up
 from pricemart.operators.distinct import distinct_counts
 from pricemart.operators.joins import checked_broadcast
 from pricemart.plans.daily import DAILY_PRICES_SQL
@@ -59,7 +59,7 @@ def star(
 
 def _price_stats(price: str = "price_per_litre_aud") -> list:
     return [
-        round_half_up(F.avg(price), 3).alias("avg_price"),
+        mean_half_up(price, 3).alias("avg_price"),
         F.min(price).alias("lowest_price"),
         F.max(price).alias("highest_price"),
     ]
@@ -87,7 +87,7 @@ def fuel_daily_average(fact: DataFrame, dates: DataFrame, fuels: DataFrame) -> D
     """Rounded mean daily price per date and fuel name (no station join)."""
     joined = star(fact, dates, fuels, date_cols=(), fuel_cols=("fueltype_name",))
     return joined.groupBy("price_date", "fueltype_name").agg(
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price")
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price")
     )
 
 
@@ -120,18 +120,18 @@ def brand_coverage(fact: DataFrame, fuels: DataFrame, stations: DataFrame) -> Da
     return joined.groupBy("brand").agg(
         F.count_distinct("station_key").alias("station_count"),
         F.count_distinct("fueltype_key").alias("fuel_types_offered"),
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price"),
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price"),
     )
 
 
-def approx_brand_coverage(fact: DataFrame, fuels: DataFrame, stations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Brand coverage with HyperLogLog++ distinct counts, exact for small groups."""
+def approx_brand_coverage(fact: DataFrame, fuels: DataFrame, stations: DataFrame) -> DataFrame:
+    """Brand coverage with distinct counts estimated from sketches."""
     joined = star(on_latest_date(fact), None, fuels, stations, fuel_cols=())
     counts = distinct_counts(
-        joined, ["brand"], {"approx_station_count": "station_key", "approx_fuel_types": "fueltype_key"}, rsd
+        joined, ["brand"], {"approx_station_count": "station_key", "approx_fuel_types": "fueltype_key"}
     )
     avgs = joined.groupBy(F.col("brand").alias("_a_brand")).agg(
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price")
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price")
     )
     return counts.join(avgs, F.col("brand").eqNullSafe(F.col("_a_brand"))).select(
         "brand", "approx_station_count", "approx_fuel_types", "avg_price"
@@ -164,7 +164,7 @@ def weekday_price_profile(fact: DataFrame, dates: DataFrame, fuels: DataFrame) -
     joined = star(fact, dates, fuels, date_cols=("day_name", "is_weekend"), fuel_cols=("fueltype_name",))
     return joined.groupBy("fueltype_name", "day_name", "is_weekend").agg(
         F.count(F.lit(1)).alias("observations"),
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price"),
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price"),
     ).select("fueltype_name", "day_name", "is_weekend", "observations", "avg_price")
 
 
@@ -216,10 +216,9 @@ def stale_stations(daily: DataFrame, staged_stations: DataFrame, max_days: int =
     )
 
 
-def approx_daily_station_counts(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct reporting stations per day and fuel code: a HyperLogLog++ sketch per group,
-    recounted exactly where the group is small enough for hash collisions to matter."""
-    return distinct_counts(daily, ["price_date", "fuel_type"], {"approx_station_count": "station_code"}, rsd)
+def approx_daily_station_counts(daily: DataFrame) -> DataFrame:
+    """Distinct reporting stations per day and fuel code, estimated from one sketch per group."""
+    return distinct_counts(daily, ["price_date", "fuel_type"], {"approx_station_count": "station_code"})
 
 
 def fuel_price_quantiles(daily: DataFrame, fuel_codes: DataFrame, accuracy: int = 10_000) -> DataFrame:

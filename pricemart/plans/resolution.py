@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions import parse_decimal, trim_spaces
+from pricemart.operators.components import connected_components
 from pricemart.operators.joins import checked_broadcast
-from pricemart.session import ensure_checkpoint_dir
 
 # Smallest cosine similarity accepted as a brand match.
 BRAND_MATCH_THRESHOLD = 0.5
@@ -44,6 +44,17 @@ def normalize_text(c) -> F.Column:
     return F.trim(F.regexp_replace(spaced, r"\s+", " "))
 
 
+# Words of the trade, which many unrelated brands share.
+TRADE_WORDS = ("energy", "fuel", "fuels", "gas", "oil", "petrol", "petroleum", "service", "station", "stations", "company", "co", "ltd", "limited", "pty")
+
+
+def distinctive_text(norm) -> F.Column:
+    """A normalised brand text without words of the trade, unless it has no others."""
+    words = F.split(norm, " ")
+    rest = F.array_join(F.filter(words, lambda w: ~w.isin(*TRADE_WORDS)), " ")
+    return F.when(rest != "", rest).otherwise(norm)
+
+
 def _shingles(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, trigram, count) for the padded text of each id."""
     padded = F.concat(F.lit("  "), F.col(text_col), F.lit("  "))
@@ -73,8 +84,8 @@ def brand_matches(staged_loads: DataFrame, registry: DataFrame, threshold: float
     reg = registry.select(
         F.col("brand").alias("matched_brand"), "abn", "entity_name", normalize_text("brand").alias("_rnorm")
     )
-    b_grams = _shingles(brands.select(F.col("brand").alias("_id"), F.col("_norm").alias("_t")), "_id", "_t")
-    r_grams = _shingles(reg.select(F.col("matched_brand").alias("_id"), F.col("_rnorm").alias("_t")), "_id", "_t")
+    b_grams = _shingles(brands.select(F.col("brand").alias("_id"), distinctive_text(F.col("_norm")).alias("_t")), "_id", "_t")
+    r_grams = _shingles(reg.select(F.col("matched_brand").alias("_id"), distinctive_text(F.col("_rnorm")).alias("_t")), "_id", "_t")
     # Inverse document frequency of each trigram over both vocabularies.
     docs = b_grams.select("_id").distinct().count() + r_grams.select("_id").distinct().count()
     df_counts = (
@@ -160,9 +171,8 @@ def _star_links(listings: DataFrame, group_cols: list) -> DataFrame:
     return g.join(hub, group_cols).select(F.col("listing_id").alias("src"), F.col("_hub").alias("dst"))
 
 
-def resolve_stations(listings: DataFrame, max_rounds: int = 50) -> DataFrame:
+def resolve_stations(listings: DataFrame) -> DataFrame:
     """Listings with ``station_uid``: the smallest listing id of their connected component."""
-    ensure_checkpoint_dir(listings.sparkSession)
     cells = listings.withColumn("_addr", normalize_text("address")).withColumn(
         "_cell", F.concat_ws(":", F.floor(F.col("latitude") / SAME_PLACE_DEGREES), F.floor(F.col("longitude") / SAME_PLACE_DEGREES))
     ).withColumn(
@@ -182,31 +192,9 @@ def resolve_stations(listings: DataFrame, max_rounds: int = 50) -> DataFrame:
             _star_links(cells.where(F.col("latitude").isNotNull()), ["station_code", "_cell2"]),
         ],
     )
-    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = listings.select("listing_id", F.col("listing_id").alias("label")).checkpoint()
-    # Each round moves every label to the smallest label among its
-    # neighbours; the number of rounds is bounded by a component's
-    # diameter. Checkpoints keep the lineage of a round short.
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["listing_id"]).select(
-            F.col("dst").alias("listing_id"), F.col("label").alias("_offer")
-        )
-        best = offered.groupBy("listing_id").agg(F.min("_offer").alias("_offer"))
-        new_labels = (
-            labels.join(best, "listing_id", "left")
-            .select("listing_id", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        moved = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), "listing_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if moved == 0:
-            break
+    found = connected_components(links, "src", "dst").withColumnRenamed("node", "listing_id")
+    labels = listings.select("listing_id").join(found, "listing_id", "left")
+    labels = labels.select("listing_id", F.coalesce("component", "listing_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("listings_in_station"))
     return (
         listings.join(labels, "listing_id")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators.publish import publish_table, publish_view
 from pricemart.plans import daily as daily_mod
 from pricemart.plans import marts, reports, staging
+from pricemart.session import new_run_dir
 from pricemart.sources.tables import latest_load, read_table
 
 
@@ -58,9 +58,11 @@ class WarehouseModels:
         if not self.reuse_daily:
             return daily
         # The fact, the date dimension and the "latest date" subqueries all
-        # read the daily table; keeping it computes the reduction once. A
-        # lost block is recomputed from its lineage.
-        return daily.persist(StorageLevel.MEMORY_AND_DISK)
+        # read the daily table; writing it computes the reduction once.
+        spark = daily.sparkSession
+        path = new_run_dir(spark, "daily")
+        daily.write.parquet(path)
+        return spark.read.schema(daily.schema).parquet(path)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart import schemas
-from pricemart.functions import cents_to_dollars, parse_decimal, parse_wallclock, round_half_up, trim_spaces
+from pricemart.functions import cents_to_dollars, parse_decimal, parse_wallclock, mean_half_up, trim_spaces
 from pricemart.operators.latest import latest_per_key
 from pricemart.operators.upsert import DatePartitionedStore
 from pricemart.plans import daily as daily_mod
@@ -95,7 +95,7 @@ def fuel_day_summary(daily: DataFrame) -> DataFrame:
     """Stations and price range per day and fuel code of the daily table."""
     return daily.groupBy("price_date", "fuel_type").agg(
         F.count_distinct("station_code").alias("station_count"),
-        round_half_up(F.avg("price_per_litre_aud"), 3).alias("avg_price"),
+        mean_half_up("price_per_litre_aud", 3).alias("avg_price"),
         F.min("price_per_litre_aud").alias("lowest_price"),
         F.max("price_per_litre_aud").alias("highest_price"),
     )

@@ -18,12 +18,12 @@ from pricemart import schemas
 LOAD_TIME = dt.datetime(2026, 8, 10, 0, 0, 0)
 
 STATIONS = [
-    ("S1", " 1001 ", "Shell", "B1", "Alpha", "1 First St, SYDNEY NSW 2000", "-33.8688", "151.2093"),
-    ("S2", "1002", " bp ", "B2", "Bravo", "2 Second St, SYDNEY NSW 2000", "-33.8800005", "151.21"),
+    ("S1", " 1001 ", "Sandpiper", "B1", "Alpha", "1 First St, SYDNEY NSW 2000", "-33.8688", "151.2093"),
+    ("S2", "1002", " kite ", "B2", "Bravo", "2 Second St, SYDNEY NSW 2000", "-33.8800005", "151.21"),
     ("S3", "1003", "Indie", "B3", "Charlie", "2000 Long Rd, PARRAMATTA NSW 2150", "-33.815", "151.0011"),
-    ("S4", "1004", "Metro Fuel", "B4", "Delta", "4 Fourth St, NEWTOWN NSW 2042", "n/a", "151.18"),
-    ("S5", "1005", "Shell", "B1", "Echo", "5 Fifth St, GLEBE NSW 2037", "-33.879", "151.185"),
-    ("S6", "1006", "United", "B5", "Foxtrot", "6 Sixth St, MANLY NSW 2095", "-33.797", "151.288"),
+    ("S4", "1004", "Magpie Fuels", "B4", "Delta", "4 Fourth St, NEWTOWN NSW 2042", "n/a", "151.18"),
+    ("S5", "1005", "Sandpiper", "B1", "Echo", "5 Fifth St, GLEBE NSW 2037", "-33.879", "151.185"),
+    ("S6", "1006", "Tern", "B5", "Foxtrot", "6 Sixth St, MANLY NSW 2095", "-33.797", "151.288"),
 ]
 
 PRICES = [
@@ -53,17 +53,14 @@ FUELS = [
     ("DL", "Diesel", "Diesel"),
 ]
 
-# Made-up registry: two pairs of brands share an entity, one match is LOW
-# with an all-zero business number, and nothing is verified.
+# Made-up registry with what the tests need: brands that stations write alike
+# or differently, and one that could not be identified.
 REGISTRY = [
-    ("Shell", "11000000001", "ALPHA ENERGY PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
-    ("Reddy Express", "11000000001", "ALPHA ENERGY PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
-    ("BP", "22000000002", "BRAVO OIL PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
-    ("Caltex", "33000000003", "CHARLIE FUELS LIMITED", "Public Company", "HIGH", "BRAND_EXACT", False),
-    ("Ampol", "33000000003", "CHARLIE FUELS LIMITED", "Public Company", "HIGH", "BRAND_EXACT", False),
-    ("United", "44000000004", "DELTA PETROLEUM PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
-    ("7-Eleven", "55000000005", "ECHO STORES PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
-    ("Metro Fuel", "00000000000", "UNKNOWN OPERATOR", "Unknown", "LOW", "BRAND_FUZZY", False),
+    ("Kite", "61000000017", "KITE ROADHOUSES LTD", "Public Company", "HIGH", "BRAND_EXACT", False),
+    ("Magpie Fuels", "00000000000", "NOT IDENTIFIED", "Unknown", "LOW", "BRAND_FUZZY", False),
+    ("Redgum Petroleum", "62000000029", "REDGUM HOLDINGS PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
+    ("Sandpiper", "63000000031", "SANDPIPER STATIONS PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
+    ("Wombat Express", "64000000043", "WOMBAT STORES PTY LTD", "Private Company", "HIGH", "BRAND_EXACT", False),
 ]
 
 

@@ -54,7 +54,7 @@ def test_daily_rows(models):
 
 def test_staged_coordinates_and_registry(models):
     bravo = models.staged_stations.where("station_code = '1002'").first()
-    assert bravo.latitude == dec("-33.880001") and bravo.brand == "bp"
+    assert bravo.latitude == dec("-33.880001") and bravo.brand == "kite"
     delta = models.staged_stations.where("station_code = '1004'").first()
     assert delta.latitude is None
     enriched = {r.station_code: r for r in models.enriched.collect()}
@@ -91,13 +91,13 @@ def test_daily_summary(models):
     assert got == sorted(
         [
             (D7, "Ethanol 10", "Indie", 1, dec("1.700"), dec("1.700"), dec("1.700")),
-            (D7, "Unleaded 91", "Shell", 1, dec("1.799"), dec("1.799"), dec("1.799")),
-            (D7, "Unleaded 91", "bp", 1, dec("1.800"), dec("1.800"), dec("1.800")),
-            (D9, "Premium 98", "Metro Fuel", 1, dec("1.999"), dec("1.999"), dec("1.999")),
-            (D9, "Premium 98", "Shell", 1, dec("2.059"), dec("2.059"), dec("2.059")),
+            (D7, "Unleaded 91", "Sandpiper", 1, dec("1.799"), dec("1.799"), dec("1.799")),
+            (D7, "Unleaded 91", "kite", 1, dec("1.800"), dec("1.800"), dec("1.800")),
+            (D9, "Premium 98", "Magpie Fuels", 1, dec("1.999"), dec("1.999"), dec("1.999")),
+            (D9, "Premium 98", "Sandpiper", 1, dec("2.059"), dec("2.059"), dec("2.059")),
             (D9, "Unleaded 91", "Indie", 1, dec("1.859"), dec("1.859"), dec("1.859")),
-            (D9, "Unleaded 91", "Shell", 2, dec("1.790"), dec("1.759"), dec("1.820")),
-            (D9, "Unleaded 91", "bp", 1, dec("1.759"), dec("1.759"), dec("1.759")),
+            (D9, "Unleaded 91", "Sandpiper", 2, dec("1.790"), dec("1.759"), dec("1.820")),
+            (D9, "Unleaded 91", "kite", 1, dec("1.759"), dec("1.759"), dec("1.759")),
         ]
     )
 
@@ -121,18 +121,18 @@ def test_brand_coverage(models):
     got = rows(models.brand_coverage(), "brand", "station_count", "fuel_types_offered", "avg_price")
     assert got == [
         ("Indie", 1, 1, dec("1.859")),
-        ("Metro Fuel", 1, 1, dec("1.999")),
-        ("Shell", 2, 2, dec("1.879")),
-        ("bp", 1, 1, dec("1.759")),
+        ("Magpie Fuels", 1, 1, dec("1.999")),
+        ("Sandpiper", 2, 2, dec("1.879")),
+        ("kite", 1, 1, dec("1.759")),
     ]
 
 
 def test_cheapest_stations_keep_ties(models):
     got = rows(models.cheapest_stations(), "fueltype_name", "station_name", "brand", "price_per_litre_aud")
     assert got == [
-        ("Premium 98", "Delta", "Metro Fuel", dec("1.999")),
-        ("Unleaded 91", "Alpha", "Shell", dec("1.759")),
-        ("Unleaded 91", "Bravo", "bp", dec("1.759")),
+        ("Premium 98", "Delta", "Magpie Fuels", dec("1.999")),
+        ("Unleaded 91", "Alpha", "Sandpiper", dec("1.759")),
+        ("Unleaded 91", "Bravo", "kite", dec("1.759")),
     ]
 
 
@@ -204,7 +204,7 @@ def test_history_two_loads(spark, tmp_path):
     changed = []
     for r in fixtures.STATIONS:
         if r[1].strip() == "1001":
-            r = (r[0], r[1], "Reddy Express", *r[3:])
+            r = (r[0], r[1], "Wombat Express", *r[3:])
         if r[1] == "1004":
             r = (*r[:6], "-33.897", r[7])
         if r[1] == "1002":
@@ -212,7 +212,7 @@ def test_history_two_loads(spark, tmp_path):
         if r[1] == "1006":
             continue
         changed.append(r)
-    changed.append(("S7", "1007", "Ampol", "B6", "Golf", "7 Seventh St, BONDI NSW 2026", "-33.89", "151.27"))
+    changed.append(("S7", "1007", "Avocet", "B6", "Golf", "7 Seventh St, BONDI NSW 2026", "-33.89", "151.27"))
     store = history.HistoryStore(spark, str(tmp_path / "history"))
     store.apply(stage_stations(fixtures.raw_stations(spark, loaded_at=first_time)), first_time)
     for _ in range(2):  # reapplying the second load changes nothing
@@ -230,7 +230,7 @@ def test_history_two_loads(spark, tmp_path):
     )
     assert rows(bulk, *history.HISTORY_COLUMNS) == rows(store.read(), *history.HISTORY_COLUMNS)
     as_of = history.history_as_of(store.read(), dt.datetime(2026, 8, 10))
-    assert {r.station_code: r.brand for r in as_of.collect()}["1001"] == "Shell"
+    assert {r.station_code: r.brand for r in as_of.collect()}["1001"] == "Sandpiper"
 
 
 def plan_text(df) -> str:

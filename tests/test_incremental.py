@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pricemart.plans import history, incremental
@@ -43,7 +45,7 @@ def test_history_one_load_at_a_time_equals_all_at_once(spark, data_dir, tmp_path
     assert open_per_code.where("count != 1").count() == 0
 
 
-def test_interrupted_replacement_is_replayed(spark, tmp_path):
+def test_interrupted_replacement_is_replayed(spark, tmp_path, monkeypatch):
     import shutil
 
     from pricemart.operators.upsert import DatePartitionedStore
@@ -52,10 +54,15 @@ def test_interrupted_replacement_is_replayed(spark, tmp_path):
     rows = [("a", dt.date(2026, 1, 1), 1), ("b", dt.date(2026, 1, 2), 2)]
     store = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", spark.createDataFrame([], schema).schema)
     store.replace_all(spark.createDataFrame(rows, schema))
-    store.upsert(spark.createDataFrame([("c", dt.date(2026, 1, 2), 3)], schema))
-    # A crash half-way through replacing the 2 January partition: its
-    # folder is gone, the journal still names the staged rows.
-    shutil.rmtree(tmp_path / "t" / "d=2026-01-02")
+
+    # A crash half-way through replacing the 2 January partition: its folder
+    # is gone, and the journal names the staged rows.
+    def crash(staged):
+        shutil.rmtree(tmp_path / "t" / "d=2026-01-02")
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(store, "_overwrite_dates", crash)
+    with pytest.raises(RuntimeError, match="lost"):
+        store.upsert(spark.createDataFrame([("c", dt.date(2026, 1, 2), 3)], schema))
     reopened = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", store.schema)
-    reopened.recover()
     assert sorted(tuple(r) for r in reopened.read().collect()) == sorted(rows + [("c", dt.date(2026, 1, 2), 3)])
