@@ -28,11 +28,11 @@ _SENT = "bucket int, n int, keys binary, docs binary"
 _MEMBERS = "block long, doc_id long"
 _SHINGLES = "doc_id long, shingles array<long>"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
-_STRIP_SHINGLES, _STRIP_DOCS = 1_000_000, 1_024
+_STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
 #: N-grams whose columns are multiplied at once.
 _COLUMNS = 4_096
-#: Blocks with so few n-grams often agree by chance and are used only where they are needed.
-_WEAK_BLOCK = 2
+#: Blocks with so few n-grams or fewer may agree by chance and are used only where they are needed.
+_WEAK_BLOCK = 8
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -54,37 +54,35 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     copies = sets.join(classes.agg(F.min("doc_id").alias("first")), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first", "n_shingles")
     bits = exchange.bucket_bits(size / 6 * (100 - percent) / 50)
     sent = rows.where("doc_id is not null").mapInArrow(_block_keys(words, percent, bits), _SENT)
-    alike = sent.groupBy("bucket").applyInArrow(_agreeing, _MEMBERS).join(copies, "doc_id")
-    members = alike.select("block", F.col("first").alias("doc"), F.col("n_shingles").alias("n")).distinct()
-    several = members.groupBy("block").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("block")
-    members = members.join(several, "block").checkpoint()
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    shingles = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES).dropDuplicates(["doc_id"]).checkpoint()
-    links = _links(members, shingles, percent)
+    alike = sent.groupBy("bucket").applyInArrow(_agreeing, _MEMBERS).join(copies.select("doc_id", "first"), "doc_id")
+    alike = alike.select("block", F.col("first").alias("doc")).distinct()
+    low = alike.groupBy("block").agg(F.min("doc").alias("low"))
+    clusters = connected_components(alike.join(low, "block"), "doc", "low").withColumnRenamed("node", "doc_id")
+    sized = copies.where("doc_id = first").select("doc_id", "n_shingles").distinct()
+    links = _links(rows, clusters.join(sized, "doc_id"), words, percent)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     found = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return sets.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that agree in a block, enough to join every component.
+def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within clusters of documents, enough to join every component.
 
-    Documents connected by common blocks form a cluster, whose rows of the
+    A cluster holds the documents connected by common blocks. Its rows of the
     incidence matrix are multiplied with each other. A large cluster is cut
     into strips of rows, and each pair of strips is multiplied on its own.
     """
-    low = members.groupBy("block").agg(F.min("doc").alias("low"))
-    clusters = connected_components(members.join(low, "block").select("doc", "low").distinct(), "doc", "low")
-    rows = shingles.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").withColumn("n", F.size("shingles"))
-    sizes = rows.groupBy("component").agg(F.sum("n").alias("held"), F.count("*").alias("docs"))
-    total = sizes.agg(F.sum("held")).first()[0] or 0
+    clusters = clusters.checkpoint()
+    sizes = clusters.groupBy("component").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("docs"))
+    total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
     strips = F.ceil(F.greatest(F.col("held") / _STRIP_SHINGLES, F.col("docs") / _STRIP_DOCS)).cast("int")
-    rows = rows.join(sizes.select("component", strips.alias("strips")), "component")
-    rows = rows.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
+    places = clusters.join(sizes.select("component", strips.alias("strips")), "component")
+    places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
     # Small clusters share a task's call; a pair of strips has one to itself.
     batch = F.when(F.col("strips") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(1 + total // _STRIP_SHINGLES))).otherwise(F.col("component"))
-    rows = rows.select(batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"), "component", "doc_id", "shingles")
-    return rows.groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
+    places = places.select("doc_id", "component", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
+    shingles = docs.join(clusters.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES)
+    return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
 
 
 def _multiply(percent: int):
@@ -121,12 +119,12 @@ def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
         strip = np.zeros((len(sizes), min(_COLUMNS, int(shared.sum()) - at)), dtype=np.float32)
         strip[row[a:b], column[a:b] - at] = 1
         overlap += strip @ strip.T
-    both = overlap.astype(np.int64)
+    both, sizes = overlap.astype(np.int32), sizes.astype(np.int32)
     close = both * 100 >= (sizes[:, None] + sizes - both) * percent
     np.fill_diagonal(close, True)
-    first = np.arange(len(sizes))
+    first = np.arange(len(sizes), dtype=np.int32)
     while True:
-        nearer = np.where(close, first, len(sizes)).min(axis=1)
+        nearer = np.where(close, first, np.int32(len(sizes))).min(axis=1)
         if (nearer == first).all():
             return first
         first = nearer
@@ -194,15 +192,16 @@ def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.
         begins.append(max(begins[-1] + 1, (begins[-1] - 1) * 100 // percent + 1))
     begins = np.array(begins, dtype=np.int64)
     differ = 2 * (np.append(begins[1:], begins[-1] * 2) - 1) * (100 - percent) // (100 + percent)
-    return begins, differ, np.where(differ > 0, differ + 3 + differ // 8, 0)
+    return begins, differ, np.where(differ > 0, differ + 3 + differ // 6, 0)
 
 
 def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the blocks of each set and the number of the set they belong to.
 
     Two similar sets agree in more blocks than the spare ones. So a set may
-    leave out blocks with few n-grams, which frequent n-grams would fill alike
-    in many sets, unless it has more of them than spare ones. A set with more
+    leave out as many as those, and leaves out the smallest, which frequent
+    n-grams would fill alike in many sets: all blocks up to some size, so that
+    the set that leaves out less still has what the other keeps. A set with more
     empty blocks than that adds the n-grams of which it must share one with
     any similar set: two such sets always meet there, if not in a block.
     """
@@ -225,13 +224,15 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
             continue
         names = (at[who[new]] << 32 | block[new]).astype(np.uint64)
         found = hashing.mix(np.add.reduceat(contents[used], new) ^ hashing.mix(names + np.uint64(1)))
-        strong = np.diff(new, append=len(place)) > _WEAK_BLOCK
-        spare = blocks[at] - differ[at] - 1
-        enough = count - np.bincount(who[new][strong], minlength=len(sets)) <= spare
-        kept = strong | ~enough[who[new]]
+        held, spare = np.diff(new, append=len(place)), blocks[at] - differ[at] - 1
+        filled = np.bincount(who[new], minlength=len(sets))
+        small, weak = count - filled, np.zeros(len(sets), dtype=np.int64)
+        for n in range(1, _WEAK_BLOCK + 1):
+            small = small + np.bincount(who[new][held == n], minlength=len(sets))
+            weak[small <= spare] = n
+        kept = held > weak[who[new]]
         keys.append(found[kept])
         owners.append(who[new][kept])
-        filled = np.bincount(who[new], minlength=len(sets))
         for i in np.flatnonzero((count > 0) & (count - filled > spare)):
             shared = sets[i][: len(sets[i]) * (100 - percent) // 100 + 1]
             keys.append(hashing.mix(shared ^ np.uint64(int(at[i]) + 1)))

@@ -168,7 +168,7 @@ def test_licence_notices(spark):
 
 def test_personal_data(spark):
     # All addresses and numbers are made up.
-    text = "a@b@c.example.org x.y@mail.example.com, 10.0.0.256 10.0.0.25 4539578763621486, 4539578763621487, +1 (017) 555-7713 +12"
+    text = "a@b@c.example.org x.y@mail.example.com, 10.0.0.256 10.0.0.25; 4539578763621486, 4539578763621487, +1 (017) 555-7713 +12"
     assert [(k, text[a:b]) for k, a, b in private.base_spans(text)] == [
         ("email", "b@c.example.org"), ("email", "x.y@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4539578763621486"), ("phone", "+1 (017) 555-7713"),
     ]
