@@ -12,6 +12,7 @@ only if everything in it does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ _SHINGLES = "doc_id long, shingles array<long>"
 _STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
 #: N-grams whose columns are multiplied at once.
 _COLUMNS = 4_096
+#: A column counts as dense if more than one row in so many holds it; pairs of other columns counted at once.
+_DENSE, _PAIRS = 12, 2_000_000
 #: Blocks with so few n-grams or fewer may agree by chance and are used only where they are needed.
 _WEAK_BLOCK = 8
 
@@ -69,26 +72,33 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     """Links within clusters of documents, enough to join every component.
 
     A cluster holds the documents connected by common blocks. Its rows of the
-    incidence matrix are multiplied with each other. A large cluster is cut
-    into strips of rows, and each pair of strips is multiplied on its own.
+    incidence matrix are multiplied with each other. A large cluster is first
+    cut by size, since similar sets have similar sizes: a part holds two
+    neighbouring size levels. What is still large is cut into strips of rows,
+    and each pair of strips is multiplied on its own.
     """
-    clusters = clusters.checkpoint()
-    sizes = clusters.groupBy("component").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("docs"))
+    # A little wider than the similarity allows, so that rounding never puts similar sets two levels apart.
+    level = F.floor(F.log("n_shingles") / math.log(100.001 / percent)) if percent < 100 else F.col("n_shingles")
+    clusters = clusters.withColumn("level", level.cast("long")).checkpoint()
+    strips = F.ceil(F.greatest(F.sum("n_shingles") / _STRIP_SHINGLES, F.count("*") / _STRIP_DOCS)).cast("int").alias("strips")
+    large = clusters.groupBy("component").agg(strips).select("component", (F.col("strips") > 1).alias("large"))
+    part = F.when(F.col("large"), F.array("level", F.col("level") + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    parts = clusters.join(large, "component").withColumn("part", F.explode(part))
+    parts = parts.select("doc_id", "n_shingles", F.xxhash64("component", "part").alias("part"))
     total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
-    strips = F.ceil(F.greatest(F.col("held") / _STRIP_SHINGLES, F.col("docs") / _STRIP_DOCS)).cast("int")
-    places = clusters.join(sizes.select("component", strips.alias("strips")), "component")
+    places = parts.join(parts.groupBy("part").agg(strips), "part")
     places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
-    # Small clusters share a task's call; a pair of strips has one to itself.
-    batch = F.when(F.col("strips") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(1 + total // _STRIP_SHINGLES))).otherwise(F.col("component"))
-    places = places.select("doc_id", "component", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
+    # Small parts share a task's call; a pair of strips has one to itself.
+    batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _STRIP_SHINGLES))).otherwise(F.col("part"))
+    places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
     shingles = docs.join(clusters.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES)
     return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
 
 
 def _multiply(percent: int):
     def multiply(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")])
-        cluster, docs = table["component"].to_numpy(), table["doc_id"].to_numpy()
+        table = table.sort_by([("part", "ascending"), ("doc_id", "ascending")])
+        cluster, docs = table["part"].to_numpy(), table["doc_id"].to_numpy()
         lists = table["shingles"].combine_chunks()
         sizes, grams = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
         ends, found = np.cumsum(sizes), []
@@ -112,14 +122,9 @@ def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
     used = shared[column]
     column, row = (np.cumsum(shared) - 1)[column[used]], row[used]
     order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    overlap = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
-    for at in range(0, int(shared.sum()), _COLUMNS):
-        a, b = np.searchsorted(column, [at, at + _COLUMNS])
-        strip = np.zeros((len(sizes), min(_COLUMNS, int(shared.sum()) - at)), dtype=np.float32)
-        strip[row[a:b], column[a:b] - at] = 1
-        overlap += strip @ strip.T
-    both, sizes = overlap.astype(np.int32), sizes.astype(np.int32)
+    row = row[order]
+    both = _overlaps(row, held[shared], len(sizes))
+    sizes = sizes.astype(np.int32)
     close = both * 100 >= (sizes[:, None] + sizes - both) * percent
     np.fill_diagonal(close, True)
     first = np.arange(len(sizes), dtype=np.int32)
@@ -130,6 +135,33 @@ def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
         first = nearer
 
 
+def _overlaps(row: np.ndarray, held: np.ndarray, n: int) -> np.ndarray:
+    """How many columns each two of ``n`` rows share.
+
+    ``row`` lists the rows of each column in order, ``held`` how many there are.
+    Columns that few rows hold count pair by pair, the others as dense strips.
+    """
+    begins, sparse = np.cumsum(held) - held, np.zeros(n * n, dtype=np.int32)
+    dense = held > max(n // _DENSE, 8)
+    for count in np.unique(held[~dense]).tolist():
+        first, second = np.triu_indices(count, 1)
+        columns = begins[held == count]
+        step = max(_PAIRS // len(first), 1)
+        for at in range(0, len(columns), step):
+            rows = row[columns[at : at + step, None] + np.arange(count)]
+            np.add.at(sparse, (rows[:, first] * n + rows[:, second]).ravel(), 1)
+    sparse = sparse.reshape(n, n)
+    both = sparse + sparse.T
+    begins, held = begins[dense], held[dense]
+    for at in range(0, len(held), _COLUMNS):
+        some = held[at : at + _COLUMNS]
+        strip = np.zeros((n, len(some)), dtype=np.float32)
+        places = np.repeat(begins[at : at + _COLUMNS] - np.cumsum(some) + some, some) + np.arange(some.sum())
+        strip[row[places], np.repeat(np.arange(len(some)), some)] = 1
+        both += (strip @ strip.T).astype(np.int32)
+    return both
+
+
 def _sets(ids: pa.Array, texts: pa.Array, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Identifiers and sorted distinct shingle hashes, run by run."""
     ids, texts = ids.to_pylist(), [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
