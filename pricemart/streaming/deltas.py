@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricemart import schemas
 from pricemart.functions import cents_to_dollars, parse_decimal, parse_wallclock, mean_half_up, trim_spaces
@@ -149,6 +150,11 @@ def ingest_price_deltas(
     return store.read()
 
 
+def _ensure_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Write an empty table where there is none, which a feed without files leaves as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
+
+
 def stream_current_prices(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -164,17 +170,20 @@ def stream_current_prices(
         F.max(F.struct("last_updated", "price")).alias("_latest")
     )
 
+    current = state.select(
+        "station_code",
+        "fuel_type",
+        F.col("_latest.price").alias("price"),
+        cents_to_dollars("_latest.price").alias("price_per_litre_aud"),
+        F.col("_latest.last_updated").alias("last_updated"),
+    )
+    _ensure_table(spark, table, current.schema)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(
-            "station_code",
-            "fuel_type",
-            F.col("_latest.price").alias("price"),
-            cents_to_dollars("_latest.price").alias("price_per_litre_aud"),
-            F.col("_latest.last_updated").alias("last_updated"),
-        ).write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(table)
 
     query = (
-        state.writeStream.outputMode("complete")
+        current.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -199,6 +208,7 @@ def stream_price_changes(
     per_entry = files.select("file_id", F.inline("prices")).groupBy(*schemas.PRICE_FIELDS).agg(
         F.min("file_id").alias("first_file_id"), F.count(F.lit(1)).alias("files")
     )
+    _ensure_table(spark, table, per_entry.schema)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)

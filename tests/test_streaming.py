@@ -119,3 +119,10 @@ def test_current_prices_changes_and_rejects(spark, tmp_path):
     assert (4, "9999", "150.0", "unknown_station") in reasons
     assert (3, "1003", "170.0", "bad_timestamp") in reasons
     assert sum(1 for r in reasons if r[3] == "bad_price") == 4
+
+
+def test_empty_feed_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, stream in (("current", deltas.stream_current_prices), ("changes", deltas.stream_price_changes)):
+        found = stream(spark, str(tmp_path / "landing"), str(tmp_path / name), str(tmp_path / f"{name}_checkpoint"))
+        assert found.columns and found.count() == 0
