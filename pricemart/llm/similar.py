@@ -30,6 +30,8 @@ _MEMBERS = "block long, doc_id long"
 _SHINGLES = "doc_id long, shingles array<long>"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
 _STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
+#: Small parts that share a call hold about this many n-grams together.
+_BATCH_SHINGLES = 50_000
 #: N-grams whose columns are multiplied at once.
 _COLUMNS = 4_096
 #: A column counts as dense if more than one row in so many holds it; pairs of other columns counted at once.
@@ -89,7 +91,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     places = parts.join(parts.groupBy("part").agg(strips), "part")
     places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
     # Small parts share a task's call; a pair of strips has one to itself.
-    batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _STRIP_SHINGLES))).otherwise(F.col("part"))
+    batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
     places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
     shingles = docs.join(clusters.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES)
     return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
