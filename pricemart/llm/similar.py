@@ -26,7 +26,7 @@ from pricemart.session import ensure_checkpoint_dir
 
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long"
 _SENT = "bucket int, n int, keys binary, docs binary"
-_MEMBERS = "block long, doc_id long"
+_LINKS = "a long, b long"
 _SHINGLES = "doc_id long, shingles array<long>"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
 _STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
@@ -36,6 +36,8 @@ _BATCH_SHINGLES = 50_000
 _COLUMNS = 4_096
 #: A column counts as dense if more than one row in so many holds it; pairs of other columns counted at once.
 _DENSE, _PAIRS = 12, 2_000_000
+#: Links between documents that one task reduces to a forest.
+_TASK_LINKS = 1_000_000
 #: Blocks with so few n-grams or fewer may agree by chance and are used only where they are needed.
 _WEAK_BLOCK = 8
 
@@ -59,17 +61,46 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     copies = sets.join(classes.agg(F.min("doc_id").alias("first")), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first", "n_shingles")
     bits = exchange.bucket_bits(size / 6 * (100 - percent) / 50)
     sent = rows.where("doc_id is not null").mapInArrow(_block_keys(words, percent, bits), _SENT)
-    alike = sent.groupBy("bucket").applyInArrow(_agreeing, _MEMBERS).join(copies.select("doc_id", "first"), "doc_id")
-    alike = alike.select("block", F.col("first").alias("doc")).distinct()
-    low = alike.groupBy("block").agg(F.min("doc").alias("low"))
-    clusters = connected_components(alike.join(low, "block"), "doc", "low").withColumnRenamed("node", "doc_id")
-    sized = copies.where("doc_id = first").select("doc_id", "n_shingles").distinct()
-    links = _links(rows, clusters.join(sized, "doc_id"), words, percent)
+    alike = sent.groupBy("bucket").applyInArrow(_agreeing, _LINKS)
+    firsts = copies.select(F.col("doc_id").alias("node"), F.col("first").alias("doc_id"), "n_shingles")
+    clusters = _joined(alike).join(firsts, "node").select("doc_id", "component", "n_shingles").distinct()
+    links = _links(rows, clusters, words, percent)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    found = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
+    found = _joined(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return sets.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _joined(links: DataFrame) -> DataFrame:
+    """Connected components, after each task has reduced its share of the links to a forest.
+
+    A forest has fewer links than documents and joins the same ones, so the
+    passes over all links start with little and have short ways to go.
+    """
+    links = links.checkpoint()
+    shares = 1 + links.count() // _TASK_LINKS
+    return connected_components(links.coalesce(shares).mapInArrow(_forests, _LINKS))
+
+
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+    if ends:
+        yield pa.RecordBatch.from_arrays([*map(pa.array, forest(*map(np.concatenate, zip(*ends))))], names=["a", "b"])
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what ``a`` and ``b`` join: each node with the smallest one it reaches."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[: len(a)], place[len(a) :]
+    root = np.arange(len(nodes))
+    while len(apart := np.flatnonzero(root[a] != root[b])):
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    hung = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[hung], nodes[root[hung]]
+
+
 def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within clusters of documents, enough to join every component.
 
@@ -94,7 +125,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
     places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
     shingles = docs.join(clusters.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES)
-    return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), "a long, b long")
+    return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), _LINKS)
 
 
 def _multiply(percent: int):
@@ -297,12 +328,9 @@ def _block_keys(words: int, percent: int, bits: int):
 
 
 def _agreeing(table: pa.Table) -> pa.Table:
-    """Blocks that two documents or more agree in, with those documents."""
+    """Links that join the documents which agree in a block."""
     keys = np.concatenate([exchange.unpack_keys(k) for k in table["keys"].to_pylist()])
     docs = np.concatenate([exchange.unpack(d, n) for d, n in zip(table["docs"].to_pylist(), table["n"].to_pylist())])
-    bucket = hashing.mix(np.array([table["bucket"][0].as_py() + 1], dtype=np.uint64))
-    order = np.argsort(keys)
-    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    copies = np.diff(new, append=len(order))
-    several = order[np.repeat(copies > 1, copies)]
-    return pa.table([pa.array(hashing.mix(keys[several] ^ bucket).view(np.int64)), pa.array(docs[several])], names=["block", "doc_id"])
+    order = np.argsort(keys, kind="stable")
+    same = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    return pa.table([*map(pa.array, forest(docs[order[same]], docs[order[same + 1]]))], names=["a", "b"])
