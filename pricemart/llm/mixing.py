@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Slots of a cycle. Weights are rounded to multiples of one slot.
@@ -70,13 +70,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block: int = 100_000
     size = F.greatest(F.lit(1), F.coalesce(F.length(F.col(text).cast("string")), F.lit(1))).cast("long")
     rank = F.xxhash64(F.col(doc_id), F.lit(1))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), size.alias("size"), rank.alias("rank"))
-    # Characters before each document: sums within many small groups per source, and over the groups.
+    # Characters before each document: sums over many small groups per source, which lie on shelves.
     rows = rows.withColumn("group", F.shiftright("rank", 50))
-    before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = rows.groupBy("source", "group").agg(F.sum("size").alias("held"))
-    groups = groups.select(F.col("source").alias("of"), F.col("group").alias("in_group"), F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
-    order = Window.partitionBy("source", "group").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(order), F.lit(0)))
+    groups = rows.groupBy("source", "group").agg(F.sum("size").alias("held")).withColumn("shelf", F.shiftright("group", 7))
+    shelves = groups.groupBy("source", "shelf").agg(F.sum("held").alias("held"))
+    shelves = shelves.select(F.col("source").alias("from"), F.col("shelf").alias("on"), _before("held", "shelf", "source").alias("below"))
+    groups = groups.withColumn("beside", _before("held", "group", "source", "shelf")).join(shelves, F.col("source").eqNullSafe(F.col("from")) & (F.col("shelf") == F.col("on")))
+    groups = groups.select(F.col("source").alias("of"), F.col("group").alias("in_group"), (F.col("below") + F.col("beside")).alias("ahead"))
+    placed = rows.withColumn("inside", _before("size", ["rank", "doc_id", "size"], "source", "group"))
     placed = placed.join(groups, F.col("source").eqNullSafe(F.col("of")) & (F.col("group") == F.col("in_group")))
     placed = placed.select("doc_id", "source", (F.col("ahead") + F.col("inside")).alias("place")).withColumn("number", F.expr(f"place div {int(block)}"))
     spark = docs.sparkSession
@@ -89,6 +90,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block: int = 100_000
     return placed.select("doc_id", "source", slot.alias("slot"), "place")
 
 
+def _before(value: str, order: str | list[str], *within: str) -> Column:
+    """Sum of ``value`` over the rows that come earlier in ``order``."""
+    rows = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(rows), F.lit(0))
+
+
 def tempered_weights(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text") -> dict[str, float]:
     """Weights that raise small sources: each source's characters to a ``power`` below one."""
     sizes = docs.where(F.col(source).isNotNull()).groupBy(F.col(source).cast("string").alias("s")).agg(F.sum(F.length(F.col(text).cast("string"))).alias("n"))
