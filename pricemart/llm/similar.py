@@ -27,7 +27,6 @@ from pricemart.session import ensure_checkpoint_dir
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long"
 _SENT = "bucket int, n int, keys binary, docs binary"
 _LINKS = "a long, b long"
-_SHINGLES = "doc_id long, shingles array<long>"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
 _STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
 #: Small parts that share a call hold about this many n-grams together.
@@ -124,21 +123,21 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     # Small parts share a task's call; a pair of strips has one to itself.
     batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
     places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
-    shingles = docs.join(clusters.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingles(words), _SHINGLES)
-    return shingles.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(percent), _LINKS)
+    # Texts travel, not their n-grams, which are twice as large and do not compress.
+    return docs.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(words, percent), _LINKS)
 
 
-def _multiply(percent: int):
+def _multiply(words: int, percent: int):
     def multiply(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("part", "ascending"), ("doc_id", "ascending")])
+        table = table.select(["part", "doc_id", "text"]).sort_by([("part", "ascending"), ("doc_id", "ascending")])
         cluster, docs = table["part"].to_numpy(), table["doc_id"].to_numpy()
-        lists = table["shingles"].combine_chunks()
-        sizes, grams = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
-        ends, found = np.cumsum(sizes), []
+        sets = [s for _, run in _sets(table["doc_id"], table["text"], words) for s in run]
+        found = []
         cuts = [0, *(np.flatnonzero(np.diff(cluster)) + 1).tolist(), len(docs)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b - a > 1:
-                first = linked(sizes[a:b], grams[ends[a] - sizes[a] : ends[b - 1]], percent)
+                sizes = np.fromiter(map(len, sets[a:b]), dtype=np.int64, count=b - a)
+                first = linked(sizes, np.concatenate(sets[a:b]), percent)
                 joined = np.flatnonzero(first != np.arange(b - a))
                 found.append((docs[a + joined], docs[a + first[joined]]))
         pairs = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, np.int64)] * 2
@@ -158,7 +157,7 @@ def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
     row = row[order]
     both = _overlaps(row, held[shared], len(sizes))
     sizes = sizes.astype(np.int32)
-    close = both * 100 >= (sizes[:, None] + sizes - both) * percent
+    close = (both > 0) & (both * 100 >= (sizes[:, None] + sizes - both) * percent)
     np.fill_diagonal(close, True)
     first = np.arange(len(sizes), dtype=np.int32)
     while True:
@@ -195,7 +194,7 @@ def _overlaps(row: np.ndarray, held: np.ndarray, n: int) -> np.ndarray:
     return both
 
 
-def _sets(ids: pa.Array, texts: pa.Array, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _sets(ids: pa.Array | pa.ChunkedArray, texts: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Identifiers and sorted distinct shingle hashes, run by run."""
     ids, texts = ids.to_pylist(), [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     for a, b in hashing.runs(texts):
@@ -233,17 +232,6 @@ def _describe(words: int):
     return describe
 
 
-def _shingles(words: int):
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, sets in _sets(batch.column(0), batch.column(1), words):
-                offsets = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
-                values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, values)], names=["doc_id", "shingles"])
-
-    return shingles
-
-
 def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Levels of set sizes such that similar sets lie in the same or in neighbouring levels.
 
