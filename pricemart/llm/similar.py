@@ -12,7 +12,6 @@ only if everything in it does.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from pricemart.llm import exchange, hashing
 from pricemart.operators.components import connected_components
 from pricemart.session import ensure_checkpoint_dir
 
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long"
+_SETS = "doc_id long, n_shingles long, level long, set_a long, set_b long"
 _SENT = "bucket int, n int, keys binary, docs binary"
 _LINKS = "a long, b long"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
@@ -35,6 +34,8 @@ _BATCH_SHINGLES = 50_000
 _COLUMNS = 4_096
 #: A column counts as dense if more than one row in so many holds it; pairs of other columns counted at once.
 _DENSE, _PAIRS = 12, 2_000_000
+#: A document is one node per size level, named by its identifier with the level in so many low bits.
+_LEVEL_BITS = 12
 #: Links between documents that one task reduces to a forest.
 _TASK_LINKS = 1_000_000
 #: Blocks with so few n-grams or fewer may agree by chance and are used only where they are needed.
@@ -55,14 +56,16 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     size = exchange.text_bytes(docs, text)
-    sets = rows.mapInArrow(_describe(words), _SETS).checkpoint()
+    sets = rows.mapInArrow(_describe(words, percent), _SETS).checkpoint()
     classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
-    copies = sets.join(classes.agg(F.min("doc_id").alias("first")), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first", "n_shingles")
+    copies = sets.join(classes.agg(F.min("doc_id").alias("first")), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first", "n_shingles", "level")
     bits = exchange.bucket_bits(size / 6 * (100 - percent) / 50)
     sent = rows.where("doc_id is not null").mapInArrow(_block_keys(words, percent, bits), _SENT)
     alike = sent.groupBy("bucket").applyInArrow(_agreeing, _LINKS)
-    firsts = copies.select(F.col("doc_id").alias("node"), F.col("first").alias("doc_id"), "n_shingles")
-    clusters = _joined(alike).join(firsts, "node").select("doc_id", "component", "n_shingles").distinct()
+    placed = copies.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1))))
+    node = F.shiftleft("doc_id", _LEVEL_BITS).bitwiseOR(F.col("level") + F.col("up"))
+    placed = placed.select(node.alias("node"), F.col("first").alias("doc_id"), "n_shingles", "up")
+    clusters = _joined(alike).join(placed, "node").select("doc_id", F.col("component").alias("part"), "n_shingles", "up").distinct()
     links = _links(rows, clusters, words, percent)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     found = _joined(links.unionByName(same)).withColumnRenamed("node", "doc_id")
@@ -103,25 +106,20 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within clusters of documents, enough to join every component.
 
-    A cluster holds the documents connected by common blocks. Its rows of the
-    incidence matrix are multiplied with each other. A large cluster is first
-    cut by size, since similar sets have similar sizes: a part holds two
-    neighbouring size levels. What is still large is cut into strips of rows,
-    and each pair of strips is multiplied on its own.
+    A cluster holds documents of two neighbouring size levels that common
+    blocks connect. Its rows of the incidence matrix are multiplied with each
+    other. A large cluster is cut into strips of rows, and each pair of strips
+    is multiplied on its own. A cluster of the lower level alone is left out:
+    the same documents meet as the upper level of another.
     """
-    # A little wider than the similarity allows, so that rounding never puts similar sets two levels apart.
-    level = F.floor(F.log("n_shingles") / math.log(100.001 / percent)) if percent < 100 else F.col("n_shingles")
-    clusters = clusters.withColumn("level", level.cast("long")).checkpoint()
+    clusters = clusters.checkpoint()
     strips = F.ceil(F.greatest(F.sum("n_shingles") / _STRIP_SHINGLES, F.count("*") / _STRIP_DOCS)).cast("int").alias("strips")
-    large = clusters.groupBy("component").agg(strips).select("component", (F.col("strips") > 1).alias("large"))
-    part = F.when(F.col("large"), F.array("level", F.col("level") + 1)).otherwise(F.array(F.lit(-1).cast("long")))
-    parts = clusters.join(large, "component").withColumn("part", F.explode(part))
-    parts = parts.select("doc_id", "n_shingles", F.xxhash64("component", "part").alias("part"))
     total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
-    places = parts.join(parts.groupBy("part").agg(strips), "part")
+    used = clusters.groupBy("part").agg(strips, F.min("up").alias("least")).where("least = 0").drop("least")
+    places = clusters.join(used, "part")
     places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
     # Small parts share a task's call; a pair of strips has one to itself.
-    batch = F.when(F.col("strips") == 1, F.pmod("part", F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
+    batch = F.when(F.col("strips") == 1, F.pmod(F.xxhash64("part"), F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
     places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
     # Texts travel, not their n-grams, which are twice as large and do not compress.
     return docs.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(words, percent), _LINKS)
@@ -221,12 +219,14 @@ def _fingerprints(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _describe(words: int):
+def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = exchange.arrow_schema(_SETS)
         for batch in batches:
             for ids, sets in _sets(batch.column(0), batch.column(1), words):
-                columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), *map(pa.array, _fingerprints(sets))]
+                sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+                level = size_level(sizes, size_levels(percent, int(sizes.max(initial=1)))[0])
+                columns = [pa.array(ids, pa.int64()), *map(pa.array, (sizes, level)), *map(pa.array, _fingerprints(sets))]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return describe
@@ -248,8 +248,12 @@ def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.
     return begins, differ, np.where(differ > 0, differ + 3 + differ // 6, 0)
 
 
-def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the blocks of each set and the number of the set they belong to.
+def size_level(sizes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    return np.searchsorted(begins, sizes, side="right") - 1
+
+
+def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the blocks of each set, the number of the set they belong to and their size level.
 
     Two similar sets agree in more blocks than the spare ones. So a set may
     leave out as many as those, and leaves out the smallest, which frequent
@@ -260,11 +264,11 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     """
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
     begins, differ, blocks = size_levels(percent, int(sizes.max(initial=1)) * 2)
-    level = np.searchsorted(begins, sizes, side="right") - 1
+    level = size_level(sizes, begins)
     grams = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     contents = hashing.mix(grams ^ np.uint64(0x2545F4914F6CDD1D))
-    keys, owners = [], []
+    keys, owners, levels = [], [], []
     for up in (0, 1):
         at = level + up
         count = np.where(sizes > 0, blocks[at], 0)
@@ -286,13 +290,15 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
         kept = held > weak[who[new]]
         keys.append(found[kept])
         owners.append(who[new][kept])
+        levels.append(at[owners[-1]])
         for i in np.flatnonzero((count > 0) & (count - filled > spare)):
             shared = sets[i][: len(sets[i]) * (100 - percent) // 100 + 1]
             keys.append(hashing.mix(shared ^ np.uint64(int(at[i]) + 1)))
             owners.append(np.full(len(shared), i))
+            levels.append(at[owners[-1]])
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(levels)
 
 
 def _block_keys(words: int, percent: int, bits: int):
@@ -304,9 +310,9 @@ def _block_keys(words: int, percent: int, bits: int):
             for ids, sets in _sets(batch.column(0), batch.column(1), words):
                 marks = list(zip(*(f.tolist() for f in _fingerprints(sets))))
                 new = [i for i, mark in enumerate(marks) if len(sets[i]) and mark not in seen and not seen.add(mark)]
-                found, owner = block_keys([sets[i] for i in new], percent)
+                found, owner, level = block_keys([sets[i] for i in new], percent)
                 keys.append(found)
-                docs.append(np.array([ids[i] for i in new], dtype=np.int64)[owner])
+                docs.append(np.array([ids[i] for i in new], dtype=np.int64)[owner] << _LEVEL_BITS | level)
             if keys:
                 keys, docs = np.concatenate(keys), np.concatenate(docs)
                 rows = [(bucket, len(i), exchange.pack_keys(keys[i]), exchange.pack(docs[i])) for bucket, i in exchange.by_bucket(keys, bits)]

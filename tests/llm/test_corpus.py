@@ -99,6 +99,14 @@ def test_similar_documents(docs, rows, n, percent):
     same(similar.group_similar(docs, n, percent), [(i, len(x), first.get(i)) for i, x in sets])
 
 
+def test_forest_joins_what_its_links_join():
+    chain = np.arange(200) * 7
+    order = np.random.default_rng(3).permutation(199)
+    a, b = similar.forest(np.append(chain[:-1][order], [5000, 5000]), np.append(chain[1:][order], [5001, 5000]))
+    assert dict(zip(a.tolist(), b.tolist())) == {n: 0 for n in chain[1:].tolist()} | {5001: 5000}
+    assert len(similar.forest(np.zeros(0, np.int64), np.zeros(0, np.int64))[0]) == 0
+
+
 def test_benchmark_passages(spark, docs, rows):
     texts = [t for _, t, *_ in rows]
     items = [(1, texts[0]), (2, "Ab ab"), (3, None), (4, "..."), (2, texts[5]), (None, texts[1])]
