@@ -4,8 +4,9 @@ Patterns find addresses and numbers. The words around them may disclose just
 as much: if a word hardly ever occurs without the same person's number close
 by, leaving it in place tells whose number was removed. How strongly a word
 reveals an entity is estimated from the whole corpus, as the share of the
-word's occurrences that stand near the entity; words over a threshold are
-reported as spans of the kind ``term`` and removed with the rest.
+documents with the word in which it stands near the entity; words over a
+threshold are reported as spans of the kind ``term``, wherever they stand in a
+document with the entity, and removed with the rest.
 """
 
 from __future__ import annotations
@@ -30,13 +31,22 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+#: Shorter words disclose nobody.
+_LEAST_LETTERS = 3
+_LETTER = hashing.char_class(inside=bytes(range(97, 123)) + bytes(range(128, 256)))
+_OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
+#: A word's surroundings are this many words on either side.
+_AROUND = 2
+#: Words are told apart by this many slots where a few too many do no harm.
+_SLOTS = 1 << 24
 
 _SPAN = "struct<kind: string, start: long, end: long>"
-_NEAR = "struct<entity: long, context: long, term: string, start: long, end: long>"
-_FOUND = f"row long, doc_id long, spans array<{_SPAN}>, near array<{_NEAR}>"
+_NEAR = "struct<entity: long, term: long, context: long>"
+_PLACE = "struct<term: long, start: long, end: long>"
+_FOUND = f"row long, doc_id long, spans array<{_SPAN}>, near array<{_NEAR}>, places array<{_PLACE}>"
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_NEAR_TYPE = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+_NEAR_TYPE = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("context", pa.int64())])
+_PLACE_TYPE = pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -68,14 +78,17 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def find_private(docs: DataFrame, near: int = 60, contexts: int = 3, disclosure: float = 0.5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_private(docs: DataFrame, near: int = 60, disclosure: float = 0.5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of personal data in every text: ``row``, ``doc_id`` and ``spans`` (kind, start, end).
 
     The kinds ``email``, ``ip``, ``card`` and ``phone`` come from patterns.
-    A word within ``near`` characters of such an entity is a ``term`` span if
-    it stands near that entity in at least ``contexts`` different contexts
-    (copies of a passage count once) and these make up at least
-    ``disclosure`` of the documents that hold the word. Spans are in
+    A word within ``near`` characters of such an entity discloses it if at
+    least ``disclosure`` of the documents with the word have it near that
+    entity. The share is taken twice and must be reached both times: of all
+    documents, and of the different surroundings of the word, where copies of
+    a passage count once and half a case elsewhere is added, so that one
+    meeting in two does not suffice. All places of such a word in documents
+    where it stands near the entity are ``term`` spans. Spans are in
     characters, by kind in this order, then start. A null text is empty.
     ``row`` identifies a row by its identifier and text; equal rows have equal
     results, one each. Other columns are left out.
@@ -85,41 +98,102 @@ def find_private(docs: DataFrame, near: int = 60, contexts: int = 3, disclosure:
     rows = docs.select(F.xxhash64(identity, content).alias("row"), identity.alias("doc_id"), content.alias("text"))
     found = rows.mapInArrow(_scan(near), _FOUND).checkpoint()
     around = found.where(F.size("near") > 0).select("row", F.explode("near").alias("n")).select("row", "n.*")
-    pairs = around.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")).where(F.col("together") >= contexts).checkpoint()
-    if pairs.isEmpty():
+    if around.isEmpty():
         return found.select("row", "doc_id", "spans")
-    terms = pairs.select("term").distinct()
-    held = rows.select("text").mapInArrow(_term_counts, "term string, held long").join(terms, "term").groupBy("term").agg(F.sum("held").alias("held"))
-    telling = pairs.join(held, "term").where(F.col("together") >= F.col("held") * disclosure).select("entity", "term")
-    added = around.join(telling, ["entity", "term"]).groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-    return found.join(added, "row", "left").select("row", "doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
+    together = around.groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
+    together = together.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("texts"))
+    counted = "term long, context long, texts long"
+    held = rows.select("text").mapInArrow(_words_held(None), counted).groupBy("term").agg(F.sum("texts").alias("held"))
+    likely = together.join(held, "term").where(F.col("texts") >= F.col("held") * disclosure).select("entity", "term", "contexts").checkpoint()
+    # Only words that pass by documents are worth sending with their surroundings; a slot may let others through.
+    slots = np.zeros(_SLOTS, dtype=bool)
+    slots[likely.select(F.pmod("term", F.lit(_SLOTS)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    seen = rows.select("text").mapInArrow(_words_held(docs.sparkSession.sparkContext.broadcast(slots)), counted)
+    seen = seen.select("term", "context").distinct().groupBy("term").agg(F.count("*").alias("seen"))
+    telling = likely.join(seen, "term").where(F.col("contexts") >= (F.col("seen") + 0.5) * disclosure).select("entity", "term")
+    told = around.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+    places = F.filter("places", lambda p: F.array_contains("terms", p["term"]))
+    terms = F.transform(places, lambda p: F.struct(F.lit("term").alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
+    return found.join(told, "row", "left").select("row", "doc_id", F.concat("spans", F.coalesce(terms, F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
+
+
+class _Words:
+    """Words of several texts outside their entities: text, hash, surroundings and place of each."""
+
+    def __init__(self, texts: list[str], found: list[list[tuple[str, int, int]]]):
+        buffer, begins = hashing.lay_out([_plain(t, spans).encode() for t, spans in zip(texts, found)])
+        inside = _LETTER[buffer]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        self.term = hashing.span_hashes(hashing.byte_sums(buffer), starts, ends)
+        self.text = np.searchsorted(begins, starts, side="right") - 1
+        # Places are in characters: bytes that continue one do not count.
+        before = np.append(0, np.cumsum((buffer & 0xC0) != 0x80))
+        self.start, self.end = before[starts] - before[begins[self.text]], before[ends] - before[begins[self.text]]
+        self.context = self.term.copy()
+        for step in range(1, _AROUND + 1):
+            same = self.text[step:] == self.text[:-step]
+            self.context[step:] += np.where(same, hashing.mix(self.term[:-step] + np.uint64(2 * step)), np.uint64(0))
+            self.context[: len(same)] += np.where(same, hashing.mix(self.term[step:] + np.uint64(2 * step + 1)), np.uint64(0))
+        long_enough = self.end - self.start >= _LEAST_LETTERS
+        for name in ("term", "text", "start", "end", "context"):
+            setattr(self, name, getattr(self, name)[long_enough])
+        # One of a word's surroundings stands for all in a text: the one with the smallest hash.
+        key = hashing.mix(self.term + hashing.mix(self.text.astype(np.uint64)))
+        order = np.argsort(key)
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = key[order[1:]] != key[order[:-1]]
+        firsts = np.flatnonzero(new)
+        least = np.minimum.reduceat(self.context[order], firsts) if len(firsts) else self.context
+        self.distinct = order[firsts]
+        self.context[order] = least[np.cumsum(new) - 1] if len(firsts) else least
+
+
+def _plain(text: str, found: list[tuple[str, int, int]]) -> str:
+    """The text in lower case, of the same length, with blanks for entities and for signs beyond ASCII that stand in no word."""
+    parts, done = [], 0
+    for _, start, end in sorted(found, key=lambda s: s[1]):
+        if end > done:
+            parts += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    text = "".join((*parts, text[done:]))
+    low = text.lower()
+    if len(low) != len(text):
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return low if low.isascii() else _OTHER_SIGNS.sub(" ", low)
 
 
 def _scan(near: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, contexts = [], []
+            spans, near_by, places = [], [], []
             for text in batch.column(2).to_pylist():
                 found = base_spans(text or "")
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                contexts.append(list(_around(text, found, near)) if found else [])
-            columns = [batch.column(0), batch.column(1), pa.array(spans, pa.list_(_SPAN_TYPE)), pa.array(contexts, pa.list_(_NEAR_TYPE))]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "spans", "near"])
+                pairs, held = _near(text, found, near) if found else ([], [])
+                near_by.append(pairs)
+                places.append(held)
+            columns = [pa.array(spans, pa.list_(_SPAN_TYPE)), pa.array(near_by, pa.list_(_NEAR_TYPE)), pa.array(places, pa.list_(_PLACE_TYPE))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["row", "doc_id", "spans", "near", "places"])
 
     return scan
 
 
-def _around(text: str, found: list[tuple[str, int, int]], near: int) -> Iterator[dict]:
-    """Words close to each entity that are no part of one themselves."""
-    covered = [(a, b) for _, a, b in found]
+def _near(text: str, found: list[tuple[str, int, int]], near: int) -> tuple[list[dict], list[dict]]:
+    """The different words near each entity of a text, and all places of these words."""
+    words = _Words([text], [found])
+    pairs = {}
     for _, start, end in found:
-        low, high = max(0, start - near), end + near
-        entity, context = _hash(text[start:end]), _hash(text[low:high])
-        for m in _WORD.finditer(text, low, high):
-            a, b = m.span()
-            cut = (a == low and a > 0 and text[a - 1].isalpha()) or (b == high and b < len(text) and text[b].isalpha())
-            if not cut and all(b <= x or a >= y for x, y in covered):
-                yield {"entity": entity, "context": context, "term": m[0].lower(), "start": a, "end": b}
+        low, high = np.searchsorted(words.start, start - near), np.searchsorted(words.end, end + near, side="right")
+        entity = _hash(text[start:end])
+        for term, context in zip(words.term[low:high].view(np.int64).tolist(), words.context[low:high].view(np.int64).tolist()):
+            pairs[entity, term] = context
+    terms = {term for _, term in pairs}
+    places = zip(words.term.view(np.int64).tolist(), words.start.tolist(), words.end.tolist())
+    return (
+        [{"entity": e, "term": t, "context": c} for (e, t), c in pairs.items()],
+        [{"term": t, "start": a, "end": b} for t, a, b in places if t in terms],
+    )
 
 
 def _hash(text: str) -> int:
@@ -128,14 +202,25 @@ def _hash(text: str) -> int:
     return int(hashing.span_hashes(sums, np.array([0]), np.array([len(data)])).view(np.int64)[0])
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each batch hold each word."""
-    for batch in batches:
-        held: dict[str, int] = {}
-        for text in batch.column(0).to_pylist():
-            for term in set(_WORD.findall((text or "").lower())):
-                held[term] = held.get(term, 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["term", "held"])
+def _words_held(slots):
+    """How many texts hold each word; with ``slots``, each word of these in each of its surroundings."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column(0).to_pylist()]
+            for a, b in hashing.runs(texts):
+                words = _Words(texts[a:b], [base_spans(t) for t in texts[a:b]])
+                term, context = words.term[words.distinct], words.context[words.distinct]
+                if slots is None:
+                    context = np.zeros_like(term)
+                else:
+                    kept = slots.value[term % np.uint64(_SLOTS)]
+                    term, context = term[kept], context[kept]
+                _, first, held = np.unique(hashing.mix(term + hashing.mix(context)), return_index=True, return_counts=True)
+                columns = [term[first].view(np.int64), context[first].view(np.int64), held.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["term", "context", "texts"])
+
+    return count
 
 
 def redact(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:

@@ -190,6 +190,19 @@ def test_personal_data(spark):
     assert "zanzibar" not in cleaned[0] and "<email>" in cleaned[0] and "common" in cleaned[0] and cleaned[10] == "common words only"
 
 
+def test_words_that_disclose_a_person(spark):
+    # All names, addresses and numbers are made up.
+    r, common = random.Random(5), "the people town met again and talked about weather for long while please ask reached left then".split()
+    say = lambda: " ".join(r.choices(common, k=60))
+    named = f"Please ask Élodie Quastenberg on +1 (017) 555-7713 about the weather. {say()} Then “Quastenberg” left."
+    texts = [named]
+    texts += [say() for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in private.redact_documents(docs, private.find_private(docs)).collect()}
+    assert cleaned[0] == named.replace("Élodie", "<term>").replace("Quastenberg", "<term>").replace("+1 (017) 555-7713", "<phone>")
+    assert all(cleaned[i] == texts[i] for i in range(1, 201))
+
+
 def test_language(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language.fit_letters(docs.where("doc_id % 2 = 0"))
