@@ -195,12 +195,14 @@ def test_words_that_disclose_a_person(spark):
     r, common = random.Random(5), "the people town met again and talked about weather for long while please ask reached left then".split()
     say = lambda: " ".join(r.choices(common, k=60))
     named = f"Please ask Élodie Quastenberg on +1 (017) 555-7713 about the weather. {say()} Then “Quastenberg” left."
-    texts = [named]
+    copied = "Zubrowka, reached at zubrowka@mail.example.com, talked about the town."
+    texts = [named, *(f"{copied} {i}" for i in range(50)), f"Again Zubrowka (zubrowka@mail.example.com) met people. {say()}"]
     texts += [say() for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     cleaned = {r.doc_id: r.text for r in private.redact_documents(docs, private.find_private(docs)).collect()}
     assert cleaned[0] == named.replace("Élodie", "<term>").replace("Quastenberg", "<term>").replace("+1 (017) 555-7713", "<phone>")
-    assert all(cleaned[i] == texts[i] for i in range(1, 201))
+    assert cleaned[1] == "<term>, reached at <email>, talked about the town. 0" and "ubrowka" not in cleaned[51]
+    assert all(cleaned[i] == texts[i] for i in range(52, 252))
 
 
 def test_language(spark, data_dir):
