@@ -6,7 +6,8 @@ of its host are written in. Bayes' rule adds them up: the likelihood of the
 letters, of the declaration and of the suffix, and the host's own mix of
 languages as the prior. Hosts with few pages lean on their domain, and domains
 on the whole corpus. How far a declaration or a suffix can be trusted is
-counted in the corpus as well.
+counted in the corpus as well. Texts whose letters fit no known language are
+set apart first: nothing else can make them one of these.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pricemart.session import ensure_checkpoint_dir
 FEATURES = 1 << 15
 #: A host or domain with this many pages counts as much as what stands above it.
 SMOOTHING = 20.0
+#: The language of texts that fit none of the known ones.
+OTHER = "other"
 _LETTER = hashing.char_class(inside=bytes(range(97, 123)) + bytes(range(128, 256)))
 #: Parts of a page that are not its text.
 MARKUP = r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>"
@@ -33,18 +36,25 @@ MARKUP = r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>"
 
 @dataclass(frozen=True)
 class LetterModel:
-    """Log-likelihood of each letter triple in each language."""
+    """Log-likelihood of each letter triple in each language.
+
+    ``known`` has each triple's likelihood in the language where it is most
+    common. A text with less than ``floor`` of it per letter is in none.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
+    known: np.ndarray
+    floor: float
 
-    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text the log-likelihood by language, and its number of letters."""
+    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the log-likelihood by language, its number of letters and whether they fit a language."""
         triples, begins, letters = _triples(texts)
         ends, starts = begins[1:] - 1, begins[:-1] - 1
         counted = np.append(0, np.cumsum(letters))
         sums = [np.append(0.0, np.cumsum(row[triples], dtype=np.float64)) for row in self.table]
-        return np.stack([(s[ends] - s[starts]) / 3 for s in sums], axis=1), counted[ends] - counted[starts]
+        fit, n = np.append(0.0, np.cumsum(self.known[triples] * letters, dtype=np.float64)), counted[ends] - counted[starts]
+        return np.stack([(s[ends] - s[starts]) / 3 for s in sums], axis=1), n, fit[ends] - fit[starts] >= self.floor * n
 
 
 def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +83,13 @@ def fit_letters(labelled: DataFrame, sample: int = 4_000, text: str = "text", la
     if not counts:
         raise ValueError("no row has both a text and a language to learn from")
     languages = tuple(sorted(counts))
-    table = np.stack([counts[x] + 0.5 for x in languages])
-    return LetterModel(languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
+    seen = np.stack([counts[x] for x in languages])
+    table = np.log((seen + 0.5) / (seen + 0.5).sum(axis=1, keepdims=True))
+    # The floor lies halfway between labelled texts and letters never seen in any.
+    unseen = float(np.log(0.5 / (seen + 0.5).sum()))
+    typical = float((seen * table).sum() / max(1, seen.sum()))
+    known = np.where(seen > 0, table, unseen).max(axis=0)
+    return LetterModel(languages, table.astype(np.float32), known.astype(np.float32), (typical + unseen) / 2)
 
 
 def identify_language(rows: DataFrame, model: LetterModel, row_id: str, text: str, host: Column, declared: Column | None = None, least: float = 0.5) -> DataFrame:
@@ -83,8 +98,10 @@ def identify_language(rows: DataFrame, model: LetterModel, row_id: str, text: st
     ``host`` is the address a text comes from, e.g. ``blog.example.org``; its
     last two parts are the domain, its last part the suffix. ``declared`` is
     the language a page says it is in. Either may be null and then says
-    nothing. A text is accepted if it has letters and its language a
-    probability of ``least`` or more. Null and empty texts have none:
+    nothing. A text whose letters fit no language of the model is in the
+    language ``other``, without a probability, and not accepted. Any other
+    text is accepted if it has letters and its language a probability of
+    ``least`` or more. Null and empty texts have none:
     their language is the host's most common one, and they are not accepted.
     Null and repeated identifiers have a row each. Other columns are left out.
     """
@@ -94,9 +111,9 @@ def identify_language(rows: DataFrame, model: LetterModel, row_id: str, text: st
         F.col(row_id).alias("id"), F.lower(host.cast("string")).alias("host"),
         (F.lower(F.substring(declared.cast("string"), 1, 2)) if declared is not None else F.lit(None).cast("string")).alias("declared"),
         F.col(text).cast("string").alias("text"),
-    ).mapInArrow(_score(known), f"id {dict(rows.dtypes)[row_id]}, host string, declared string, letters long, best int, scores array<double>")
+    ).mapInArrow(_score(known), f"id {dict(rows.dtypes)[row_id]}, host string, declared string, letters long, fits boolean, best int, scores array<double>")
     scored = scored.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1))}).checkpoint()
-    counted = scored.where("letters > 0")
+    counted = scored.where("letters > 0 and fits")
     totals = counted.agg(*_by_language(names)).first()
     totals = np.array([n or 0 for n in totals], dtype=float) + 1
     overall = (totals / totals.sum()).tolist()
@@ -111,10 +128,13 @@ def identify_language(rows: DataFrame, model: LetterModel, row_id: str, text: st
         out = out.join(_counts(counted, key, names).select(key, likely.alias(f"by_{key}")), key, "left")
         evidence.append(F.coalesce(f"by_{key}", F.array(*[F.lit(0.0)] * len(names))))
     total = F.array(*(sum((e[i] for e in evidence[1:]), evidence[0][i]) for i in range(len(names))))
-    out = out.select("id", "letters", total.alias("total")).withColumn("most", F.array_max("total"))
+    out = out.select("id", "letters", "fits", total.alias("total")).withColumn("most", F.array_max("total"))
     probability = 1 / F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("most")))
     language = F.array(*map(F.lit, names))[F.array_position("total", F.col("most")).cast("int") - 1]
-    return out.select(F.col("id").alias(row_id), language.alias("language"), probability.alias("probability"), ((F.col("letters") > 0) & (probability >= least)).alias("accepted"))
+    return out.select(
+        F.col("id").alias(row_id), F.when(F.col("fits"), language).otherwise(OTHER).alias("language"), F.when(F.col("fits"), probability).alias("probability"),
+        (F.col("fits") & (F.col("letters") > 0) & (probability >= least)).alias("accepted"),
+    )
 
 
 def _by_language(names: tuple[str, ...]) -> list[Column]:
@@ -136,9 +156,9 @@ def _score(known):
         for batch in batches:
             texts = [t or b"" for t in batch.column(3).cast(pa.binary()).to_pylist()]
             for a, b in hashing.runs(texts):
-                scores, letters = known.value.scores(texts[a:b])
+                scores, letters, fits = known.value.scores(texts[a:b])
                 offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
-                columns = [*(batch.column(i).slice(a, b - a) for i in range(3)), pa.array(letters), pa.array(scores.argmax(axis=1).astype(np.int32)), pa.ListArray.from_arrays(offsets, scores.reshape(-1))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "host", "declared", "letters", "best", "scores"])
+                columns = [*(batch.column(i).slice(a, b - a) for i in range(3)), pa.array(letters), pa.array(fits), pa.array(scores.argmax(axis=1).astype(np.int32)), pa.ListArray.from_arrays(offsets, scores.reshape(-1))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "host", "declared", "letters", "fits", "best", "scores"])
 
     return score

@@ -212,6 +212,11 @@ def test_language(spark, data_dir):
     found = language.identify_language(held_out, model, "doc_id", "text", F.col("source")).join(held_out.select("doc_id", "lang"), "doc_id").collect()
     assert len(found) == held_out.count()
     assert sum(r.language == r.lang and r.accepted for r in found) >= 0.98 * len(found)
+    foreign = ["Российская Федерация является крупнейшим государством мира", "中华人民共和国是世界上人口最多的国家之一", "xq zzkv wpq jjkx bvqz hhgf qwx zxcv kjhg pqow mznx"]
+    held_in = docs.where("source = 'src1'").select("doc_id", "text", "source")
+    mixed = held_in.union(spark.createDataFrame([(-i, t, "src1") for i, t in enumerate(foreign, 1)], held_in.schema))
+    others = language.identify_language(mixed, model, "doc_id", "text", F.col("source")).where("language = 'other'").collect()
+    assert {r.doc_id for r in others} == {-1, -2, -3} and not any(r.accepted for r in others)
     odd = spark.createDataFrame([(1, None, None, None), (2, "12 34", "a.example.org", None), (None, "the and of", "a.example.org", None)], SCHEMA)
     got = {r.doc_id: r.accepted for r in language.identify_language(odd, model, "doc_id", "text", F.col("source"), F.col("n_words")).collect()}
     assert got[1] is False and got[2] is False and None in got
