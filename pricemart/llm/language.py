@@ -66,24 +66,30 @@ def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_letters(labelled: DataFrame, sample: int = 4_000, text: str = "text", language: str = "lang") -> LetterModel:
-    """Learn a letter model from at most ``sample`` rows with a text and a language, picked by hash."""
+    """Learn a letter model from different texts of each language: all, or about ``sample`` picked by hash."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(language).alias("language"), F.col(text).alias("text"))
-    picked = rows.withColumn("pick", F.xxhash64("text")).orderBy("pick").limit(sample).drop("pick")
+    rows = rows.withColumn("pick", F.xxhash64("text"))
+    # Hashes are spread evenly, so a language's share of them up to a bound is known beforehand.
+    share = F.least(F.lit(1.0), sample / F.count("*"))
+    bounds = rows.select("language", "pick").distinct().groupBy("language").agg((share * 2.0**64 - 2.0**63).alias("bound"))
+    picked = rows.join(F.broadcast(bounds), "language").where(F.col("pick") <= F.col("bound"))
+    picked = picked.groupBy("language", "pick").agg(F.first("text").alias("text")).select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
             for name in sorted(set(names)):
                 found = np.bincount(_triples([t for t, n in zip(texts, names) if n == name])[0], minlength=FEATURES)
-                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([found.tolist()], pa.list_(pa.int64()))], names=["language", "counts"])
+                held = np.flatnonzero(found)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(held), pa.string()), pa.array(held), pa.array(found[held])], names=["language", "triple", "n"])
 
-    counts: dict[str, np.ndarray] = {}
-    for row in picked.mapInArrow(count, "language string, counts array<long>").collect():
-        counts[row["language"]] = counts.get(row["language"], 0) + np.array(row["counts"])
-    if not counts:
+    counts = picked.mapInArrow(count, "language string, triple long, n long").groupBy("language", "triple").agg(F.sum("n").alias("n")).toArrow()
+    if not len(counts):
         raise ValueError("no row has both a text and a language to learn from")
-    languages = tuple(sorted(counts))
-    seen = np.stack([counts[x] for x in languages])
+    names, language_of = np.unique(counts["language"].to_numpy().astype(str), return_inverse=True)
+    languages = tuple(names.tolist())
+    seen = np.zeros((len(languages), FEATURES), dtype=np.int64)
+    seen[language_of, counts["triple"].to_numpy()] = counts["n"].to_numpy()
     table = np.log((seen + 0.5) / (seen + 0.5).sum(axis=1, keepdims=True))
     # The floor lies halfway between labelled texts and letters never seen in any.
     unseen = float(np.log(0.5 / (seen + 0.5).sum()))

@@ -222,6 +222,16 @@ def test_language(spark, data_dir):
     assert got[1] is False and got[2] is False and None in got
 
 
+def test_letters_of_rare_languages_are_learned(spark):
+    # A large group of copies and a language with a single text.
+    rows = [("the same text again", "en")] * 500 + [(f"the town and the people {i}", "en") for i in range(300)] + [("und die stadt", "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_letters(labelled, sample=20)
+    assert model.languages == ("de", "en")
+    once = language.fit_letters(labelled.distinct(), sample=20)
+    assert np.array_equal(model.table, once.table) and model.floor == once.floor
+
+
 @pytest.mark.parametrize("operator", [
     phrases.remove_repeated_phrases, repeats.remove_repeated_bytes, similar.group_similar, private.find_private, licences.find_notices,
     lambda d: mixing.mix_sources(d, {"a": 1.0}), lambda d: decontaminate.benchmark_hits(d, d.withColumnRenamed("doc_id", "item_id")),
