@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Benchmark windows are broadcast in blocks of at most this many.
 BLOCK_WINDOWS = 500_000
+#: Words of a benchmark item that must be found in a row.
+WINDOW = 10
 
 
 def benchmark_hits(
-    docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5,
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = 5,
     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Words of each document that lie in a window of a benchmark item.
@@ -62,6 +64,11 @@ def benchmark_hits(
     return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), "items", (F.size("spans") > 0).alias("contaminated"))
 
 
+def count_words(text: Column) -> Column:
+    """How many words a text has."""
+    return F.size(_words(text))
+
+
 def _words(text: Column) -> Column:
     """Words of a text; none for a null text."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
