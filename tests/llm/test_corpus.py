@@ -174,6 +174,20 @@ def test_licence_notices(spark):
     assert texts[0][1][got[1].begin : got[1].end] == got[1].matched == "Released under the MIT License"
 
 
+def test_licence_texts_whole_and_changed(spark):
+    gnu = licences.NOTICES["GPL-3.0-whole"]
+    words = gnu.split()
+    changed = " ".join(w for i, w in enumerate(words) if i % 11)
+    header = "foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    bsd = licences.NOTICES["BSD-3-Clause-whole"].replace("the copyright holder nor", "the Example Institute of Made Up Things nor")
+    texts = ["Released under an MIT License", "Licensed under the CC BY NC 4.0", f"Hello. {gnu} Bye.", changed, header, bsd, "Released under the MIT License. " * 2, "der mit under the people"]
+    found = licences.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {(r.doc_id, r.notice): r for r in found}
+    assert {(0, "MIT"), (1, "CC-BY-NC-4.0"), (2, "GPL-3.0-whole"), (3, "GPL-3.0-whole"), (4, "GPL-2.0-header"), (5, "BSD-3-Clause-whole")} <= set(got)
+    assert got[2, "GPL-3.0-whole"].coverage == 1.0 and got[2, "GPL-3.0-whole"].matched.split()[-1].startswith(words[-1][:5])
+    assert sum(r.doc_id == 6 and r.notice == "MIT" for r in found) == 2 and not any(r.doc_id == 7 for r in found)
+
+
 def test_personal_data(spark):
     # All addresses and numbers are made up.
     text = "a@b@c.example.org x.y@mail.example.com, 10.0.0.256 10.0.0.25; 4539578763621486, 4539578763621487, +1 (017) 555-7713 +12"
