@@ -1,14 +1,9 @@
 """Remove passages that an earlier document already holds.
 
-Each document is parsed against everything before it, in the manner of
-relative Lempel-Ziv compression: going left to right, the longest stretch
-that occurs in the reference becomes a factor, and the parse goes on behind
-it. The reference is indexed in blocks: every phrase of ``width`` words is
-dealt by its hash to one block, which knows the first document holding it.
-A stretch of at least ``width`` words that the reference holds is thus a
-run of phrase starts that the blocks confirm, and phrases that begin in one
-factor and end in the next are looked up like all others, so no repeated
-phrase is lost where two factors meet.
+Every phrase of ``width`` words is dealt by its hash to one block, which knows
+the first document holding it. Phrases that an earlier document holds are
+removed; where they overlap or touch they are joined to one stretch, whether
+or not they come from the same document.
 """
 
 from __future__ import annotations
@@ -95,7 +90,7 @@ def _earlier_phrases(table: pa.Table) -> pa.Table:
 
 
 def factors(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy factors as ``[begin, end)`` from the sorted starts of phrases that the reference holds."""
+    """Joined stretches as ``[begin, end)`` from the sorted starts of phrases that the reference holds."""
     new = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
     last = np.append(new[1:], len(starts)) - 1
     return starts[new], starts[last] + width
