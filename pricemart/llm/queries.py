@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import decontaminate, language, lengths, licences, mixing, neighbours, phrases, private, repeats, similar
+from pricemart.llm import bpe, decontaminate, language, lengths, licences, mixing, neighbours, phrases, private, repeats, similar
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, and words that give it away."""
     return private.summarise(private.find_private(_table(spark, root, "documents")))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tokens of every document, and digests of them and of the text they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    found = bpe.decode_documents(bpe.encode_documents(_table(spark, root, "documents"), vocabulary), vocabulary)
+    # An array as text is "[1, 2]": without brackets and commas, its numbers have one space between them.
+    ids = F.translate(F.col("ids").cast("string"), "[],", "")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
