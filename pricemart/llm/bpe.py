@@ -23,16 +23,16 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.llm.long_texts import pieces
+
 _NO_MERGE = np.iinfo(np.int32).max
 #: Longer words are merged one by one, since scanning all their ranks for each merge would take too long.
 _SHORT = 256
-#: Long texts are worked on in pieces of about this many characters.
-_PIECE = 1 << 20
 #: Words, or tokens, handled together, and distinct words that a task remembers before it starts afresh.
 _TOGETHER, _REMEMBERED = 1 << 18, 1 << 20
 #: White space: no word holds it, and normalisation does not reach across it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS, _GAP = re.compile(f"[^{_SPACE}]+"), re.compile(f"[{_SPACE}]")
+_WORDS = re.compile(f"[^{_SPACE}]+")
 
 #: Words of these characters are split here, for which lower case is all that normalisation changes.
 _LATIN = re.compile("[\x00-\u024f]*")
@@ -140,7 +140,7 @@ class Encoder:
         """Yield the tokens of some texts at a time, with the place of the first of them."""
         first, waiting, ends, done = 0, [], [0], []
         for place, text in enumerate(texts, 1):
-            for piece in _pieces(text.as_py() or ""):
+            for piece in pieces(text.as_py() or ""):
                 waiting += _WORDS.findall(piece)
                 if len(waiting) >= _TOGETHER:
                     done.append(self._tokens(waiting))
@@ -170,10 +170,10 @@ class Encoder:
         plain = lambda word: _LATIN.fullmatch(word) and not (marked and self._marks.search(word))
         split = [self._pattern.findall(word.lower()) if plain(word) else self._split(word) for word in words]
         rows: dict[str, int] = {}
-        pieces = np.array([rows.setdefault(piece, len(rows)) for word in split for piece in word], dtype=np.int64)
+        found = np.array([rows.setdefault(piece, len(rows)) for word in split for piece in word], dtype=np.int64)
         ids, sizes = self.merge(list(rows))
-        taken = _gather(ids, (np.cumsum(sizes) - sizes)[pieces], sizes[pieces])
-        ends = np.append(0, np.cumsum(sizes[pieces]))[np.cumsum([0, *map(len, split)])]
+        taken = _gather(ids, (np.cumsum(sizes) - sizes)[found], sizes[found])
+        ends = np.append(0, np.cumsum(sizes[found]))[np.cumsum([0, *map(len, split)])]
         self._starts = np.append(self._starts, len(self._ids) + ends[:-1])
         self._sizes, self._ids = np.append(self._sizes, np.diff(ends)), np.append(self._ids, taken)
 
@@ -184,8 +184,8 @@ class Encoder:
             if part in self._special:
                 found.append(part)
             elif part:
-                pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(part))
-                found += [bytes(map(_BYTES.__getitem__, piece)).decode("utf-8") for piece, _ in pieces]
+                split = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(part))
+                found += [bytes(map(_BYTES.__getitem__, piece)).decode("utf-8") for piece, _ in split]
         return found
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -274,12 +274,3 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     """The given stretches of ``values`` one after another."""
     ends = np.cumsum(sizes)
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-
-
-def _pieces(text: str) -> Iterator[str]:
-    """``text`` cut at white space, which no word spans."""
-    first = 0
-    while len(text) - first > _PIECE and (gap := _GAP.search(text, first + _PIECE)):
-        yield text[first : gap.start()]
-        first = gap.start()
-    yield text[first:] if first else text

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pricemart.llm import bpe
+from pricemart.llm import bpe, long_texts
 
 # Made-up texts with odd characters, long words and special tokens spelt out.
 TEXTS = [
@@ -22,7 +23,7 @@ def vocabulary():
         return file.read()
 
 
-def test_same_tokens_and_texts_as_the_library(spark, vocabulary, monkeypatch):
+def test_same_tokens_and_texts_as_the_library(spark, vocabulary):
     library = Tokenizer.from_str(vocabulary)
     # Every character between letters and before a digit, so that classes and case are compared too.
     every = [" ".join(f"a{chr(c)}B{chr(c)}1" for c in range(low, low + 4096) if not 0xD800 <= c < 0xE000) for low in range(1, 0x30000, 4096)]
@@ -36,11 +37,9 @@ def test_same_tokens_and_texts_as_the_library(spark, vocabulary, monkeypatch):
 
 
 def test_long_text_in_pieces(vocabulary, monkeypatch):
-    import pyarrow as pa
-
     text = "Some words, and more words.\n" * 3000
     whole = [ids for _, part in bpe.Encoder(vocabulary).encode(pa.array([text, "x", text])) for ids in part.to_pylist()]
-    monkeypatch.setattr(bpe, "_PIECE", 100)
+    monkeypatch.setattr(long_texts, "PIECE", 100)
     monkeypatch.setattr(bpe, "_TOGETHER", 500)
     monkeypatch.setattr(bpe, "_REMEMBERED", 3)
     assert [ids for _, part in bpe.Encoder(vocabulary).encode(pa.array([text, "x", text])) for ids in part.to_pylist()] == whole
