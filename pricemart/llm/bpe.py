@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tokenizers
 from pyspark.sql import DataFrame
@@ -28,8 +27,8 @@ from pricemart.llm.long_texts import pieces
 _NO_MERGE = np.iinfo(np.int32).max
 #: Longer words are merged one by one, since scanning all their ranks for each merge would take too long.
 _SHORT = 256
-#: Words, or tokens, handled together, and distinct words that a task remembers before it starts afresh.
-_TOGETHER, _REMEMBERED = 1 << 18, 1 << 20
+#: Words, or tokens, handled together, and distinct words that a task remembers.
+_TOGETHER, _REMEMBERED = 1 << 17, 1 << 18
 #: White space: no word holds it, and normalisation does not reach across it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[^{_SPACE}]+")
@@ -71,36 +70,15 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     word ends keep their mark. Identifiers that the vocabulary lacks and nulls
     are skipped; a null or empty array gives an empty text.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    rows = encoded.select("doc_id", "ids")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(shared.value).tokens
-        for batch in batches:
-            ids = batch.column(1)
-            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-            for first, last in _shares(sizes, _TOGETHER):
-                part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, join_tokens(part.column(1), tokens)], names=["doc_id", "ids", "decoded"])
-
-    return rows.mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
-
-
-def _shares(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose sizes sum to about ``limit``, one row at least."""
-    share = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(sizes)]
-    return ((a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
-
-
-def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    """The texts of ``ids``: their tokens with a space between them."""
-    flat = pc.list_flatten(ids)
-    known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
-    names = tokens.take(pc.if_else(known, flat, None))
-    counts = np.bincount(pc.list_parent_indices(ids).to_numpy()[names.is_valid().to_numpy(zero_copy_only=False)], minlength=len(ids))
-    offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, names.drop_null()), " ")
+    described = json.loads(vocabulary)
+    ids = {**described["model"]["vocab"], **{token["content"]: token["id"] for token in described["added_tokens"]}}
+    names = [""] * (1 + max(ids.values()))
+    for name, number in ids.items():
+        names[number] = name
+    # One constant for Spark; tokens are written without white space.
+    tokens = F.split(F.lit("\n".join(names)), "\n")
+    found = F.filter(F.transform("ids", lambda number: F.get(tokens, number)), lambda name: name != "")
+    return encoded.select("doc_id", "ids", F.coalesce(F.array_join(found, " "), F.lit("")).alias("decoded"))
 
 
 @lru_cache(maxsize=1)
@@ -126,13 +104,6 @@ class Encoder:
         self._merged = np.array([ids[a + b] for a, b in merges], dtype=np.int32)
         self._special = {token["content"]: token["id"] for token in described["added_tokens"]}
         self._marks = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
-        names = [None] * (1 + max([*ids.values(), *self._special.values()]))
-        for name, number in [*ids.items(), *self._special.items()]:
-            names[number] = name
-        self.tokens = pa.array(names, pa.string())
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._starts, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -153,16 +124,24 @@ class Encoder:
                 first, waiting, ends, done = place, [], [0], []
 
     def _tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all words, and how many each has; words not seen before are merged together."""
-        if len(self._known) > _REMEMBERED:
-            self._forget()
-        known = self._known
+        """Tokens of all words, and how many each has; words not seen before are merged together.
+
+        Frequent words are met early, so a full memory keeps what it has and
+        drops the new words again.
+        """
+        known, full = self._known, len(self._known) >= _REMEMBERED
+        ids, starts, sizes = self._ids, self._starts, self._sizes
         new = [word for word in dict.fromkeys(words) if word not in known]
         if new:
             known.update(zip(new, range(len(known), len(known) + len(new))))
             self._learn(new)
         places = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
-        return _gather(self._ids, self._starts[places], self._sizes[places]), self._sizes[places]
+        found = _gather(self._ids, self._starts[places], self._sizes[places]), self._sizes[places]
+        if full:
+            self._ids, self._starts, self._sizes = ids, starts, sizes
+            for word in new:
+                del known[word]
+        return found
 
     def _learn(self, words: list[str]) -> None:
         """Add the tokens of new words, each of which may fall into several pieces."""
