@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pricemart import schemas
 from pricemart.plans import daily as daily_mod
-from pricemart.plans import history, incremental, lookups, quality, reports, requests, resolution, staging, warehouse
+from pricemart.plans import history, incremental, lookups, market, quality, reconcile, reports, requests, resolution
+from pricemart.plans import staging, warehouse
 from pricemart.plans.warehouse import PublishedWarehouse, WarehouseModels
 from pricemart.session import ensure_utc, new_run_dir
 from pricemart.sources import bronze
@@ -95,17 +96,17 @@ def price_movement(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Stations, fuels and mean price per brand on the latest date."""
-    return _models_sharing_daily(spark, root).brand_coverage()
+    return _models_sharing_daily(spark, root).on_latest_day().brand_coverage()
 
 
 def cheapest_stations(spark: SparkSession, root: str) -> DataFrame:
     """Cheapest stations per fuel name on the latest date, ties kept."""
-    return _models_sharing_daily(spark, root).cheapest_stations()
+    return _models_sharing_daily(spark, root).on_latest_day().cheapest_stations()
 
 
 def approx_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Brand coverage with sketched distinct counts."""
-    m = _models_sharing_daily(spark, root)
+    m = _models_sharing_daily(spark, root).on_latest_day()
     return reports.approx_brand_coverage(m.fact, m.dim_fuel_type, m.dim_station)
 
 
@@ -128,7 +129,7 @@ def station_daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 def cheapest_by_postcode(spark: SparkSession, root: str) -> DataFrame:
     """Cheapest stations per postcode and fuel name on the latest daily date."""
-    m = _models_sharing_daily(spark, root)
+    m = _models_sharing_daily(spark, root).on_latest_day()
     return reports.cheapest_by_postcode(m.daily, m.fuel_codes)
 
 
@@ -149,9 +150,32 @@ def fuel_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.fuel_price_quantiles(m.daily, m.fuel_codes)
 
 
+def daily_price_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Price in force per station, fuel and calendar day."""
+    return market.daily_price_panel(_models_sharing_daily(spark, root).daily)
+
+
+def price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily prices far from their fuel's median of the day."""
+    return market.price_anomalies(_models_sharing_daily(spark, root).daily)
+
+
+def price_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Peaks and troughs of each fuel's market price."""
+    m = _models_sharing_daily(spark, root)
+    panel, anomalies = market.daily_price_panel(m.daily), market.price_anomalies(m.daily)
+    return market.price_cycles(market.market_averages(panel, anomalies, m.fuel_codes))
+
+
 # Data quality ----------------------------------------------------------------------
 
 
+def reconcile_feed_with_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Prices on which the change feed disagrees with each full pull."""
+    ensure_utc(spark)
+    return reconcile.reconcile_feed_with_pulls(read_table(spark, root, "price_payloads"))
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Staged price rows with a NULL tested column, once per such column."""
     return quality.check_not_null(_models(spark, root).staged_prices)
@@ -254,7 +278,9 @@ def answer_station_requests(spark: SparkSession, root: str) -> DataFrame:
     """Station requests answered with prices known at each request time."""
     ensure_utc(spark)
     return requests.answer_station_requests(
-        read_table(spark, root, "price_requests"), stage_prices_of(spark, root)
+        read_table(spark, root, "price_requests"),
+        stage_prices_of(spark, root),
+        read_table(spark, root, "station_loads"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -32,9 +33,10 @@ def publish_table(
     from the stored table instead of recomputing its lineage.
     """
     path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        # Rows of one partition meet before they are written, so it has few files.
+        df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     spark: SparkSession = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

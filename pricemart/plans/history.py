@@ -141,7 +141,7 @@ class HistoryStore:
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/versions/{latest[0]}")
 
     def apply(self, staged_load: DataFrame, loaded_at) -> DataFrame:
-        """Apply one staged load (all rows share ``loaded_at``) as a new version."""
+        """Apply staged loads up to ``loaded_at``, all later than any applied one, as a new version."""
         latest = self.latest()
         if latest is not None and latest[1] is not None and loaded_at <= latest[1]:
             return self.read()

@@ -258,8 +258,8 @@ df AS ({DIM_FUEL_TYPE_SQL}),
 ds AS ({DIM_STATION_SQL})
 """
 
-DAILY_SUMMARY_SQL = f"""
-WITH {STAR_SQL}
+# The daily summary over fact, dimension and date tables named as in STAR_SQL.
+STAR_SUMMARY_SQL = f"""
 SELECT f.price_date, dd.year_month, df.fueltype_name, df.product_category, ds.brand,
        count(DISTINCT f.station_key) AS station_count, {avg3_sql("f.price_per_litre_aud")} AS avg_price,
        min(f.price_per_litre_aud) AS lowest_price, max(f.price_per_litre_aud) AS highest_price
@@ -268,6 +268,8 @@ JOIN ds ON f.station_key = ds.station_key
 GROUP BY 1, 2, 3, 4, 5
 """
 
+DAILY_SUMMARY_SQL = f"WITH {STAR_SQL} {STAR_SUMMARY_SQL}"
+
 PRICE_MOVEMENT_SQL = f"""
 WITH {STAR_SQL},
 d AS (

@@ -9,10 +9,11 @@ partitioned by date) and runs the data tests.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemart.operators.publish import publish_table, publish_view
 from pricemart.plans import daily as daily_mod
@@ -64,6 +65,19 @@ class WarehouseModels:
         daily.write.parquet(path)
         return spark.read.schema(daily.schema).parquet(path)
 
+    def on_latest_day(self) -> "WarehouseModels":
+        """The same models over the observations of the latest day with a daily price.
+
+        The day is part of the daily key, so leaving the others out before
+        the reduction changes none of its rows, and nothing older is shuffled.
+        """
+        codes = self.staged_stations.select("station_code")
+        known = staging.valid_prices(self.staged_prices).join(codes, "station_code", "left_semi")
+        day = F.to_date("last_updated")
+        models = replace(self)
+        models.staged_prices = self.staged_prices.where(day == known.select(F.max(day)).scalar())
+        return models
+
     @cached_property
     def enriched(self) -> DataFrame:
         return marts.enrich_stations(self.staged_stations, self.brand_register)
@@ -108,44 +122,44 @@ class PublishedWarehouse:
         return self.tables[name]
 
 
+def publish_marts(t: dict[str, DataFrame], root: str) -> PublishedWarehouse:
+    """Publish what follows from the tables ``t``: dimensions, reports and data tests.
+
+    ``t`` holds the staged stations and prices, both lookups, the daily table
+    and the fact. Each table is read back from storage before the models that
+    depend on it are built, so no lineage is recomputed, and fully replaced.
+    """
+    from pricemart.plans.quality import run_data_tests
+
+    def gold(name: str, df: DataFrame) -> DataFrame:
+        t[name] = publish_table(df, root, "gold", name)
+        return t[name]
+
+    enriched = marts.enrich_stations(t["stage_stations"], t["brand_register"])
+    t["enrich_stations"] = publish_table(enriched, root, "silver", "enrich_stations")
+    fact = t["fact_prices"]
+    stations = gold("dim_station", marts.dim_station(t["stage_stations"], t["enrich_stations"]))
+    fuels = gold("dim_fuel_type", marts.dim_fuel_type(t["fuel_codes"]))
+    dates = gold("dim_date", marts.dim_date(t["daily_prices"]))
+    gold("daily_summary", reports.daily_summary(fact, dates, fuels, stations))
+    gold("price_movement", reports.price_movement(fact, dates, fuels))
+    gold("brand_coverage", reports.brand_coverage(fact, fuels, stations))
+    gold("cheapest_stations", reports.cheapest_stations(fact, dates, fuels, stations))
+    gold("data_tests", run_data_tests(t))
+    return PublishedWarehouse(root, t)
+
+
 def build_warehouse(models: WarehouseModels, root: str) -> PublishedWarehouse:
     """Full build: publish every model by layer, then run the data tests.
 
     Staged models become session views. The daily and enriched tables go
     to silver; dimensions, the fact (partitioned by date) and the reports
-    go to gold, each read back from storage before the models that depend
-    on it are built, so no lineage is recomputed. Every table is fully
-    replaced, so a second build on the same input gives the same tables.
+    go to gold. Every table is fully replaced, so a second build on the same
+    input gives the same tables.
     """
-    from pricemart.plans.quality import run_data_tests
-
-    t: dict[str, DataFrame] = {}
+    t = {"fuel_codes": models.fuel_codes, "brand_register": models.brand_register}
     t["stage_stations"] = publish_view(models.staged_stations, "stage_stations")
     t["stage_prices"] = publish_view(models.staged_prices, "stage_prices")
     t["daily_prices"] = publish_table(models.daily, root, "silver", "daily_prices", "price_date")
-    t["enrich_stations"] = publish_table(models.enriched, root, "silver", "enrich_stations")
-    t["dim_station"] = publish_table(
-        marts.dim_station(models.staged_stations, t["enrich_stations"]), root, "gold", "dim_station"
-    )
-    t["dim_fuel_type"] = publish_table(models.dim_fuel_type, root, "gold", "dim_fuel_type")
-    t["dim_date"] = publish_table(marts.dim_date(t["daily_prices"]), root, "gold", "dim_date")
-    t["fact_prices"] = publish_table(
-        marts.fact_prices(t["daily_prices"]), root, "gold", "fact_prices", "price_date"
-    )
-    fact, dates, fuels, stations = t["fact_prices"], t["dim_date"], t["dim_fuel_type"], t["dim_station"]
-    t["daily_summary"] = publish_table(
-        reports.daily_summary(fact, dates, fuels, stations), root, "gold", "daily_summary"
-    )
-    t["price_movement"] = publish_table(
-        reports.price_movement(fact, dates, fuels), root, "gold", "price_movement"
-    )
-    t["brand_coverage"] = publish_table(
-        reports.brand_coverage(fact, fuels, stations), root, "gold", "brand_coverage"
-    )
-    t["cheapest_stations"] = publish_table(
-        reports.cheapest_stations(fact, dates, fuels, stations), root, "gold", "cheapest_stations"
-    )
-    t["fuel_codes"] = models.fuel_codes
-    t["brand_register"] = models.brand_register
-    t["data_tests"] = publish_table(run_data_tests(t), root, "gold", "data_tests")
-    return PublishedWarehouse(root, t)
+    t["fact_prices"] = publish_table(marts.fact_prices(t["daily_prices"]), root, "gold", "fact_prices", "price_date")
+    return publish_marts(t, root)

@@ -38,14 +38,11 @@ CHANGE_FEED = "prices/new"
 def delta_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of change-feed payload rows from the landed JSON files.
 
-    Each file holds one payload document, possibly indented over many
-    lines, so files are parsed whole (``multiLine``).
+    Each file holds one reply as the service sent it, possibly indented over
+    many lines, so files are parsed whole (``multiLine``). Endpoint, fetch
+    time and file id come from the folders above it (see ``sources.payloads``).
     """
-    reader = (
-        spark.readStream.schema(schemas.PRICE_PAYLOADS)
-        .option("recursiveFileLookup", "true")
-        .option("multiLine", "true")
-    )
+    reader = spark.readStream.schema(schemas.PRICE_PAYLOADS).option("multiLine", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(landing).where(F.col("endpoint") == CHANGE_FEED)
@@ -102,6 +99,12 @@ def fuel_day_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def summary_table(spark: SparkSession, path: str) -> DatePartitionedStore:
+    """The per-day fuel summary as a store partitioned by price date."""
+    schema = fuel_day_summary(spark.createDataFrame([], daily_mod.DAILY_SCHEMA)).schema
+    return DatePartitionedStore(spark, path, "fuel_type", "price_date", schema)
+
+
 def ingest_price_deltas(
     spark: SparkSession,
     landing: str,
@@ -118,26 +121,14 @@ def ingest_price_deltas(
     returns the daily table read back.
     """
     store = daily_store(spark, daily_path)
-    summary_store = None
-    if summary_path:
-        empty = spark.createDataFrame([], store.schema)
-        summary_store = DatePartitionedStore(
-            spark, summary_path, "fuel_type", "price_date", fuel_day_summary(empty).schema
-        )
+    summary_store = summary_table(spark, summary_path) if summary_path else None
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        # The reduced batch is used twice (its dates, then the merge), so it
-        # is kept for the duration of the micro-batch.
-        daily_rows = daily_mod.daily_prices(staged_entries(batch), stations).persist()
-        try:
-            touched = store.merge(
-                daily_rows, lambda existing, new: _latest_of(existing.unionByName(new)), stage_batch=False
-            )
-        finally:
-            daily_rows.unpersist()
+        daily_rows = daily_mod.daily_prices(staged_entries(batch), stations)
+        touched = store.merge(daily_rows, lambda existing, new: _latest_of(existing.unionByName(new)))
         if summary_store is not None and touched:
             days = store.read().where(F.col("price_date").isin(touched))
-            summary_store.replace_dates(fuel_day_summary(days), touched)
+            summary_store.replace_dates(fuel_day_summary(days))
 
     query = (
         delta_files(spark, landing, files_per_batch)

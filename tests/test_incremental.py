@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from pyspark.sql import functions as F
 
+from pricemart.operators.upsert import DatePartitionedStore
 from pricemart.plans import history, incremental
 from pricemart.plans.staging import stage_prices, stage_stations
 from pricemart.sources.tables import read_table
@@ -45,24 +44,20 @@ def test_history_one_load_at_a_time_equals_all_at_once(spark, data_dir, tmp_path
     assert open_per_code.where("count != 1").count() == 0
 
 
-def test_interrupted_replacement_is_replayed(spark, tmp_path, monkeypatch):
-    import shutil
-
-    from pricemart.operators.upsert import DatePartitionedStore
-
+def test_an_interrupted_run_is_ignored_and_repeated(spark, tmp_path):
     schema = "k string, d date, v int"
-    rows = [("a", dt.date(2026, 1, 1), 1), ("b", dt.date(2026, 1, 2), 2)]
+    one, two, three = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
     store = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", spark.createDataFrame([], schema).schema)
-    store.replace_all(spark.createDataFrame(rows, schema))
-
-    # A crash half-way through replacing the 2 January partition: its folder
-    # is gone, and the journal names the staged rows.
-    def crash(staged):
-        shutil.rmtree(tmp_path / "t" / "d=2026-01-02")
-        raise RuntimeError("lost")
-
-    monkeypatch.setattr(store, "_overwrite_dates", crash)
-    with pytest.raises(RuntimeError, match="lost"):
-        store.upsert(spark.createDataFrame([("c", dt.date(2026, 1, 2), 3)], schema))
-    reopened = DatePartitionedStore(spark, str(tmp_path / "t"), "k", "d", store.schema)
-    assert sorted(tuple(r) for r in reopened.read().collect()) == sorted(rows + [("c", dt.date(2026, 1, 2), 3)])
+    assert not store.exists() and as_rows(store.read()) == []
+    store.replace_all(spark.createDataFrame([("a", one, 1), ("b", two, 2)], schema))
+    batch = spark.createDataFrame([("b", two, 5), ("c", two, 3), ("d", three, 4)], schema)
+    store.upsert(batch)
+    # A run that died leaves some of its dates and no mark.
+    (tmp_path / "t" / "run=00000002-dates" / "_SUCCESS").unlink()
+    assert as_rows(store.read()) == [("a", one, 1), ("b", two, 2)]
+    want = [("a", one, 1), ("b", two, 5), ("c", two, 3), ("d", three, 4)]
+    assert as_rows(store.upsert(batch)) == want
+    assert as_rows(store.upsert(batch)) == want
+    # Only the touched dates were written again, and a full run replaces all dates.
+    assert sorted(p.name for p in (tmp_path / "t" / "run=00000003-dates").glob("d=*")) == ["d=2026-01-02", "d=2026-01-03"]
+    assert as_rows(store.replace_all(spark.createDataFrame([("z", two, 9)], schema))) == [("z", two, 9)]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from pricemart import schemas
 from pricemart.plans import daily as daily_mod
 from pricemart.plans import lookups
@@ -52,9 +50,8 @@ def payload_rows(spark, files):
 
 
 def land(spark, files, folder):
-    payload_rows(spark, files).withColumn("landed_file", F.col("file_id")).write.mode("append").partitionBy(
-        "landed_file"
-    ).json(str(folder))
+    # A reply holds only its prices; the rest is known from its folders.
+    payload_rows(spark, files).write.mode("append").partitionBy("endpoint", "fetched_at", "file_id").json(str(folder))
 
 
 def expected_daily(spark, stations):

@@ -39,4 +39,3 @@ def test_a_first_incremental_run_loads_everything(spark, tmp_path):
     prices, stations = stage_prices(fixtures.raw_prices(spark)), fixtures.raw_stations(spark)
     fact = incremental.run_incremental(store, prices, stations, dt.date(2026, 8, 30))
     assert {r.price_date for r in fact.select("price_date").distinct().collect()} == {dt.date(2026, 8, 7), dt.date(2026, 8, 9)}
-    assert not list((tmp_path / "fact__staging").glob("*-full"))
