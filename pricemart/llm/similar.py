@@ -5,9 +5,13 @@ n-gram incidence matrix with its transpose. Only few of its entries matter,
 and blocks of the matrix tell which: two documents within the similarity may
 differ in so many n-grams at most, a number that follows from their sizes.
 With the n-grams dealt by hash into more blocks than that, the two rows agree
-in at least one whole block. Rows that agree in a block are multiplied, all
-others are discarded unseen. Frequent n-grams do no harm, since a block agrees
+in at least one whole block. Frequent n-grams do no harm, since a block agrees
 only if everything in it does.
+
+Rows may agree in one block by chance, for instance where they share a passage.
+So a sketch of each row, one byte for each of its blocks, is compared next: the
+number of blocks in which two rows differ is at most that of n-grams. What is
+left within that bound is multiplied, all else is discarded unseen.
 """
 
 from __future__ import annotations
@@ -23,13 +27,17 @@ from pricemart.llm import exchange, hashing
 from pricemart.operators.components import connected_components
 from pricemart.session import ensure_checkpoint_dir
 
-_SETS = "doc_id long, n_shingles long, level long, set_a long, set_b long"
+_SETS = "doc_id long, n_shingles long, level long, set_a long, set_b long, sketch binary, sketch_up binary"
 _SENT = "bucket int, n int, keys binary, docs binary"
 _LINKS = "a long, b long"
 #: A strip of the incidence matrix holds at most about this many n-grams and documents.
 _STRIP_SHINGLES, _STRIP_DOCS = 2_000_000, 2_048
+#: The same for the comparison of sketches, which are smaller.
+_SKETCH_SHINGLES, _SKETCH_DOCS = 50_000_000, 4_096
+#: Rows whose sketches are compared with all others byte by byte; fewer rows are compared in one go.
+_COMPARED = 128
 #: Small parts that share a call hold about this many n-grams together.
-_BATCH_SHINGLES = 50_000
+_BATCH_SHINGLES, _BATCH_SKETCHES = 50_000, 500_000
 #: N-grams whose columns are multiplied at once.
 _COLUMNS = 4_096
 #: A column counts as dense if more than one row in so many holds it; pairs of other columns counted at once.
@@ -66,12 +74,75 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     node = F.shiftleft("doc_id", _LEVEL_BITS).bitwiseOR(F.col("level") + F.col("up"))
     placed = placed.select(node.alias("node"), F.col("first").alias("doc_id"), "n_shingles", "up")
     clusters = _joined(alike).join(placed, "node").select("doc_id", F.col("component").alias("part"), "n_shingles", "up").distinct()
+    clusters = _closer(clusters, sets, percent)
     links = _links(rows, clusters, words, percent)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     found = _joined(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return sets.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _closer(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The clusters that are left when only rows with close sketches count as connected."""
+    level = F.col("part").bitwiseAND((1 << _LEVEL_BITS) - 1)
+    clusters = clusters.withColumn("node", F.shiftleft("doc_id", _LEVEL_BITS).bitwiseOR(level)).checkpoint()
+    sketch = F.when(F.col("up") == 0, F.col("sketch")).otherwise(F.col("sketch_up")).alias("sketch")
+    pairs = _paired_strips(clusters, "node", _SKETCH_SHINGLES, _SKETCH_DOCS, _BATCH_SKETCHES)
+    rows = clusters.select("node", "doc_id", "n_shingles", "up").distinct().join(sets, ["doc_id", "n_shingles"]).select("node", sketch)
+    close = rows.join(pairs, "node").groupBy("batch", "x", "y").applyInArrow(_compare(percent), _LINKS)
+    return _joined(close).join(clusters.drop("part"), "node").select("doc_id", F.col("component").alias("part"), "n_shingles", "up")
+
+
+def _paired_strips(clusters: DataFrame, row: str, shingles: int, docs: int, batch_shingles: int) -> DataFrame:
+    """Each ``row`` of the clusters with the pairs of strips in which it is compared.
+
+    A large cluster is cut into strips of so many n-grams and documents, and
+    each pair of strips has a call to itself; small clusters share one. A
+    cluster of the lower level alone is left out: the same documents meet as
+    the upper level of another.
+    """
+    strips = F.ceil(F.greatest(F.sum("n_shingles") / shingles, F.count("*") / docs)).cast("int").alias("strips")
+    total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
+    used = clusters.groupBy("part").agg(strips, F.min("up").alias("least")).where("least = 0").drop("least")
+    places = clusters.join(used, "part")
+    places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
+    batch = F.when(F.col("strips") == 1, F.pmod(F.xxhash64("part"), F.lit(1 + total // batch_shingles))).otherwise(F.col("part"))
+    return places.select(row, "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
+
+
+def _compare(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("part", "ascending"), ("node", "ascending")])
+        part, node, sketch = table["part"].to_numpy(), table["node"].to_numpy(), table["sketch"].to_pylist()
+        level = part & ((1 << _LEVEL_BITS) - 1)
+        differ = size_levels(percent, 1, int(level.max(initial=0)) + 2)[1]
+        found = [(node[:0], node[:0])]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a > 1:
+                first = reached(close_sketches(sketch[a:b], int(differ[level[a]])))
+                joined = np.flatnonzero(first != np.arange(b - a))
+                found.append((node[a + joined], node[a + first[joined]]))
+        return pa.table([np.concatenate(x) for x in zip(*found)], names=["a", "b"])
+
+    return compare
+
+
+def close_sketches(sketches: list[bytes], differ: int) -> np.ndarray:
+    """Which of the sketches, all of one length, differ in ``differ`` bytes at most."""
+    rows = np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1)
+    close = np.zeros((len(rows), len(rows)), dtype=bool)
+    columns = np.ascontiguousarray(rows.T)
+    for at in range(0, len(rows), _COMPARED):
+        apart = np.zeros((len(rows[at : at + _COMPARED]), len(rows) - at), dtype=np.uint32)
+        if len(rows) < _COMPARED:
+            apart += np.count_nonzero(rows[:, None] != rows, axis=2).astype(np.uint32)
+        else:
+            for column in columns:
+                apart += column[at : at + _COMPARED, None] != column[at:]
+        close[at : at + _COMPARED, at:] = apart <= differ
+    return close | close.T
+
+
 def _joined(links: DataFrame) -> DataFrame:
     """Connected components, after each task has reduced its share of the links to a forest.
 
@@ -106,21 +177,10 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within clusters of documents, enough to join every component.
 
-    A cluster holds documents of two neighbouring size levels that common
-    blocks connect. Its rows of the incidence matrix are multiplied with each
-    other. A large cluster is cut into strips of rows, and each pair of strips
-    is multiplied on its own. A cluster of the lower level alone is left out:
-    the same documents meet as the upper level of another.
+    A cluster holds documents of two neighbouring size levels whose sketches
+    connect them. Its rows of the incidence matrix are multiplied with each other.
     """
-    clusters = clusters.checkpoint()
-    strips = F.ceil(F.greatest(F.sum("n_shingles") / _STRIP_SHINGLES, F.count("*") / _STRIP_DOCS)).cast("int").alias("strips")
-    total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
-    used = clusters.groupBy("part").agg(strips, F.min("up").alias("least")).where("least = 0").drop("least")
-    places = clusters.join(used, "part")
-    places = places.withColumns({"strip": F.pmod(F.xxhash64("doc_id"), "strips").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("strips") - 1))})
-    # Small parts share a task's call; a pair of strips has one to itself.
-    batch = F.when(F.col("strips") == 1, F.pmod(F.xxhash64("part"), F.lit(1 + total // _BATCH_SHINGLES))).otherwise(F.col("part"))
-    places = places.select("doc_id", "part", batch.alias("batch"), F.least("strip", "other").alias("x"), F.greatest("strip", "other").alias("y"))
+    places = _paired_strips(clusters.checkpoint(), "doc_id", _STRIP_SHINGLES, _STRIP_DOCS, _BATCH_SHINGLES)
     # Texts travel, not their n-grams, which are twice as large and do not compress.
     return docs.join(places, "doc_id").groupBy("batch", "x", "y").applyInArrow(_multiply(words, percent), _LINKS)
 
@@ -157,9 +217,14 @@ def linked(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
     sizes = sizes.astype(np.int32)
     close = (both > 0) & (both * 100 >= (sizes[:, None] + sizes - both) * percent)
     np.fill_diagonal(close, True)
-    first = np.arange(len(sizes), dtype=np.int32)
+    return reached(close)
+
+
+def reached(close: np.ndarray) -> np.ndarray:
+    """For each row the first one that it reaches through close ones; every row is close to itself."""
+    first = np.arange(len(close), dtype=np.int32)
     while True:
-        nearer = np.where(close, first, np.int32(len(sizes))).min(axis=1)
+        nearer = np.where(close, first, np.int32(len(close))).min(axis=1)
         if (nearer == first).all():
             return first
         first = nearer
@@ -227,21 +292,47 @@ def _describe(words: int, percent: int):
                 sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
                 level = size_level(sizes, size_levels(percent, int(sizes.max(initial=1)))[0])
                 columns = [pa.array(ids, pa.int64()), *map(pa.array, (sizes, level)), *map(pa.array, _fingerprints(sets))]
+                columns += [pa.array(block_sketches(sets, level + up, percent), pa.binary()) for up in (0, 1)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return describe
 
 
-def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def block_sketches(sets: list[np.ndarray], level: np.ndarray, percent: int) -> list[bytes]:
+    """One byte for each block of each set, which differs only if the block does.
+
+    Half as many blocks again as similar sets of the level may differ in leave
+    no doubt about sets that share little.
+    """
+    differ = size_levels(percent, 1, int(level.max(initial=0)) + 2)[1][level]
+    count = np.where(differ > 0, differ + differ // 2 + 4, 0)
+    ends = np.cumsum(count)
+    bytes_ = np.zeros(int(count.sum()), dtype=np.uint8)
+    grams = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(sets)), np.fromiter(map(len, sets), dtype=np.int64, count=len(sets)))
+    used = count[owner] > 0
+    grams, owner = grams[used], owner[used]
+    # The sets are sorted, so the n-grams of a block are neighbours.
+    place = (ends - count)[owner] + ((grams >> np.uint64(32)) * count[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    if len(new):
+        sums = hashing.mix(np.add.reduceat(hashing.mix(grams ^ np.uint64(0x9E3779B97F4A7C15)), new))
+        bytes_[place[new]] = (sums % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    data = bytes_.tobytes()
+    return [data[end - n : end] for end, n in zip(ends.tolist(), count.tolist())]
+
+
+def size_levels(percent: int, largest: int, levels: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Levels of set sizes such that similar sets lie in the same or in neighbouring levels.
 
     Returns where each level begins, the most n-grams in which two similar
     sets may differ whose larger one lies in the level, and the number of
     blocks: one more than that, and some spare ones, because a block that is
-    empty in both sets agrees without meaning anything.
+    empty in both sets agrees without meaning anything. They cover sets of the
+    ``largest`` size and at least so many ``levels``.
     """
     begins = [1, 2]
-    while begins[-1] <= largest:
+    while begins[-1] <= largest or len(begins) < levels:
         begins.append(max(begins[-1] + 1, (begins[-1] - 1) * 100 // percent + 1))
     begins = np.array(begins, dtype=np.int64)
     differ = 2 * (np.append(begins[1:], begins[-1] * 2) - 1) * (100 - percent) // (100 + percent)
