@@ -66,7 +66,10 @@ def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_letters(labelled: DataFrame, sample: int = 4_000, text: str = "text", language: str = "lang") -> LetterModel:
-    """Learn a letter model from different texts of each language: all, or about ``sample`` picked by hash."""
+    """Learn a letter model from different texts of each language: all, or about ``sample`` picked by hash.
+
+    Where no row has both a text and a language, no text fits the model.
+    """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(language).alias("language"), F.col(text).alias("text"))
     rows = rows.withColumn("pick", F.xxhash64("text"))
     # Hashes are spread evenly, so a language's share of them up to a bound is known beforehand.
@@ -85,7 +88,7 @@ def fit_letters(labelled: DataFrame, sample: int = 4_000, text: str = "text", la
 
     counts = picked.mapInArrow(count, "language string, triple long, n long").groupBy("language", "triple").agg(F.sum("n").alias("n")).toArrow()
     if not len(counts):
-        raise ValueError("no row has both a text and a language to learn from")
+        return LetterModel((OTHER,), np.zeros((1, FEATURES), np.float32), np.zeros(FEATURES, np.float32), 1.0)
     names, language_of = np.unique(counts["language"].to_numpy().astype(str), return_inverse=True)
     languages = tuple(names.tolist())
     seen = np.zeros((len(languages), FEATURES), dtype=np.int64)

@@ -17,16 +17,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots of a cycle. Weights are rounded to multiples of one slot.
-CYCLE = 10_000
+#: Slots of a cycle, and of a source at least on average. Weights are rounded to multiples of one slot.
+CYCLE, SOURCE_SLOTS = 10_000, 4
 
 
 def cycle_shares(weights: dict[str, float], slots: int = CYCLE) -> dict[str, int]:
-    """Slots per source in one cycle: one at least, the rest by largest remainder."""
+    """Slots per source in one cycle: one at least, the rest by largest remainder.
+
+    A cycle has ``slots``, or more where there are many sources.
+    """
     total = sum(Fraction(w) for w in weights.values())
+    slots = max(slots, SOURCE_SLOTS * sum(w > 0 for w in weights.values()))
     exact = {s: Fraction(w) / total * slots for s, w in weights.items() if w > 0}
-    if len(exact) > slots:
-        raise ValueError(f"{len(exact)} sources need a cycle of more than {slots} slots")
     shares = {s: max(1, int(x)) for s, x in exact.items()}
     order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
     while (left := slots - sum(shares.values())) > 0:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -15,6 +16,10 @@ from pricemart.llm import decontaminate, language, lengths, licences, mixing, ne
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 
+# A small vocabulary: all bytes, and pairs of blanks, breaks and letters.
+_TOKENS = [bytes([n]) for n in range(256)] + [b"  ", b"\n\n", b"    ", b"ab", b" a", b" " * 8]
+RANKS = b"\n".join(base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(_TOKENS))
+
 
 def invented(seed: int = 1, n: int = 60) -> list[tuple]:
     """Made-up texts: random words, copies, near copies, shared passages and odd rows."""
@@ -248,7 +253,30 @@ def test_letters_of_rare_languages_are_learned(spark):
 
 @pytest.mark.parametrize("operator", [
     phrases.remove_repeated_phrases, repeats.remove_repeated_bytes, similar.group_similar, private.find_private, licences.find_notices,
+    lambda d: language.identify_language(d, language.fit_letters(d, language="source"), "doc_id", "text", F.col("source")),
+    lambda d: lengths.length_histogram(d, RANKS),
     lambda d: mixing.mix_sources(d, {"a": 1.0}), lambda d: decontaminate.benchmark_hits(d, d.withColumnRenamed("doc_id", "item_id")),
 ])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_without_labelled_ones_are_in_no_language(spark):
+    rows = spark.createDataFrame([(1, "the town", "a", None), (2, "", "a", None), (3, None, None, None)], "doc_id long, text string, source string, lang string")
+    found = language.identify_language(rows, language.fit_letters(rows), "doc_id", "text", F.col("source")).collect()
+    assert len(found) == 3 and not any(r.accepted for r in found)
+
+
+def test_long_blanks_are_counted_as_the_pattern_splits_them():
+    encoding = lengths._encoding(RANKS)
+    for blanks in (" " * 12_000, "\n" * 10_000 + " " * 2_001, "\t \u3000" * 4_000):
+        for text in (blanks, f"a{blanks}", f"{blanks}b", f"a b{blanks}c {blanks}\x1c{blanks}"):
+            assert lengths.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    # So many that the pattern itself fails.
+    assert lengths.count_tokens(encoding, "a" + " " * 1_000_000 + "b") > 2
+
+
+def test_every_source_has_slots_however_many_there_are():
+    shares = mixing.cycle_shares({str(n): 1.0 + n % 3 for n in range(12_000)})
+    assert min(shares.values()) >= 1 and sum(shares.values()) == 12_000 * mixing.SOURCE_SLOTS
+    assert len(mixing.schedule(shares)) == sum(shares.values())
