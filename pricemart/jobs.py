@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pricemart import schemas
 from pricemart.plans import daily as daily_mod
-from pricemart.plans import history, incremental, lookups, market, quality, reconcile, reports, requests, resolution
-from pricemart.plans import staging, warehouse
+from pricemart.plans import competition, forecast, history, incremental, lookups, market, quality, reconcile, reports
+from pricemart.plans import requests, resolution, revisions, staging, warehouse
 from pricemart.plans.warehouse import PublishedWarehouse, WarehouseModels
 from pricemart.session import ensure_utc, new_run_dir
 from pricemart.sources import bronze
@@ -38,6 +38,13 @@ def _models_sharing_daily(spark: SparkSession, root: str) -> WarehouseModels:
     return WarehouseModels.from_root(spark, root, reuse_daily=True)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, for plans that use it several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Staging, daily grain and star schema ---------------------------------------------
 
 
@@ -167,6 +174,18 @@ def price_cycles(spark: SparkSession, root: str) -> DataFrame:
     return market.price_cycles(market.market_averages(panel, anomalies, m.fuel_codes))
 
 
+def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices forecast for the coming week, and for the week just past as a test."""
+    return forecast.forecast_prices(_stored(market.daily_price_panel(_models(spark, root).daily), "panel"))
+
+
+def local_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's price on the latest date against its rivals nearby."""
+    m = _models_sharing_daily(spark, root)
+    prices = market.prices_on_latest_day(m.daily)
+    return competition.local_competition(prices, competition.located_stations(m.staged_stations, m.enriched))
+
+
 # Data quality ----------------------------------------------------------------------
 
 
@@ -391,6 +410,19 @@ def incremental_build(spark: SparkSession, root: str) -> DataFrame:
     return incremental.run_incremental(store, prices, loads, SECOND_RUN_DATE)
 
 
+def revise_late_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Published prices that each night's newly loaded rows revised, however old their dates."""
+    m = _models(spark, root)
+    run = new_run_dir(spark, "revisions")
+    stations = _stored(m.staged_stations, "stations")
+    latest, revised = revisions.open_stores(spark, run)
+    # One value per night on which prices were loaded, not data rows.
+    nights = [r[0] for r in m.raw_prices.select(F.to_date("loaded_at")).distinct().orderBy(F.to_date("loaded_at")).collect()]
+    for night in nights:
+        revisions.revise_night(m.raw_prices, stations, latest, revised, night)
+    return revisions.read_revisions(revised)
+
+
 def replay_daily_runs(spark: SparkSession, root: str) -> DataFrame:
     """The fact after the nightly schedule over the whole span.
 

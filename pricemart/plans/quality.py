@@ -222,28 +222,28 @@ STATE_LATITUDE = (-38.0, -28.0)
 STATE_LONGITUDE = (140.0, 154.0)
 
 
+def position_issue(latitude: str, longitude: str) -> F.Column:
+    """What is wrong with a parsed position: ``missing``, ``zero`` or ``out_of_area``, else NULL."""
+    lat, lon = F.col(latitude), F.col(longitude)
+    return (
+        F.when(lat.isNull() | lon.isNull(), F.lit("missing"))
+        .when((lat == 0) | (lon == 0), F.lit("zero"))
+        .when(~lat.between(*STATE_LATITUDE) | ~lon.between(*STATE_LONGITUDE), F.lit("out_of_area"))
+    )
+
+
 def station_geo_issues(raw_stations: DataFrame) -> DataFrame:
     """Stations of a load with missing, zero or out-of-area coordinates."""
-    lat = parse_decimal("latitude", 10, 6)
-    lon = parse_decimal("longitude", 10, 6)
     s = raw_stations.select(
         trim_spaces("stationid").alias("station_id"),
         trim_spaces("code").alias("station_code"),
         F.col("latitude").alias("latitude_text"),
         F.col("longitude").alias("longitude_text"),
-        lat.alias("_lat"),
-        lon.alias("_lon"),
-    )
-    issue = (
-        F.when(F.col("_lat").isNull() | F.col("_lon").isNull(), F.lit("missing"))
-        .when((F.col("_lat") == 0) | (F.col("_lon") == 0), F.lit("zero"))
-        .when(
-            ~F.col("_lat").between(*STATE_LATITUDE) | ~F.col("_lon").between(*STATE_LONGITUDE),
-            F.lit("out_of_area"),
-        )
+        parse_decimal("latitude", 10, 6).alias("_lat"),
+        parse_decimal("longitude", 10, 6).alias("_lon"),
     )
     return (
-        s.withColumn("issue", issue)
+        s.withColumn("issue", position_issue("_lat", "_lon"))
         .where(F.col("issue").isNotNull())
         .select("station_id", "station_code", "latitude_text", "longitude_text", "issue")
     )
