@@ -118,6 +118,20 @@ def test_current_prices_changes_and_rejects(spark, tmp_path):
     assert sum(1 for r in reasons if r[3] == "bad_price") == 4
 
 
+def test_entries_without_values_count_once_per_file(spark, tmp_path):
+    # Made-up replies: one entry is missing, one has no field, one is odd text.
+    odd = '{"stationcode": "1\\"\\\\\\u00e9", "fueltype": "{}", "price": " 1,0 ", "lastupdated": ""}'
+    for file_id, prices in ((7, f"[null, {{}}, {odd}, {odd}]"), (3, f"[{odd}]")):
+        folder = tmp_path / f"landing/endpoint=prices%2Fnew/fetched_at=2026-08-07 09%3A00%3A00/file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "reply.json").write_text(f'{{"prices": {prices}}}')
+    changes = deltas.stream_price_changes(spark, str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert {tuple(r) for r in changes.collect()} == {
+        (None, None, None, None, 7, 1),
+        ('1"\\\u00e9', "{}", " 1,0 ", "", 3, 2),
+    }
+
+
 def test_empty_feed_gives_empty_tables(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     for name, stream in (("current", deltas.stream_current_prices), ("changes", deltas.stream_price_changes)):
