@@ -39,6 +39,8 @@ _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 _AROUND = 2
 #: Words are told apart by this many slots where a few too many do no harm.
 _SLOTS = 1 << 24
+#: Higher counts of texts are not told apart.
+_MOST = (1 << 31) - 1
 
 _SPAN = "struct<kind: string, start: long, end: long>"
 _NEAR = "struct<entity: long, term: long, context: long>"
@@ -102,15 +104,15 @@ def find_private(docs: DataFrame, near: int = 60, disclosure: float = 0.5, doc_i
         return found.select("row", "doc_id", "spans")
     together = around.groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
     together = together.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("texts"))
-    counted = "term long, context long, texts long"
-    held = rows.select("text").mapInArrow(_words_held(None), counted).groupBy("term").agg(F.sum("texts").alias("held"))
-    likely = together.join(held, "term").where(F.col("texts") >= F.col("held") * disclosure).select("entity", "term", "contexts").checkpoint()
-    # Only words that pass by documents are worth sending with their surroundings; a slot may let others through.
-    slots = np.zeros(_SLOTS, dtype=bool)
-    slots[likely.select(F.pmod("term", F.lit(_SLOTS)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    seen = rows.select("text").mapInArrow(_words_held(docs.sparkSession.sparkContext.broadcast(slots)), counted)
-    seen = seen.select("term", "context").distinct().groupBy("term").agg(F.count("*").alias("seen"))
-    telling = likely.join(seen, "term").where(F.col("contexts") >= (F.col("seen") + 0.5) * disclosure).select("entity", "term")
+    # One pass over all texts counts the documents and surroundings of the words that stand near any entity.
+    most = np.zeros(_SLOTS, dtype=np.int32)
+    near_most = together.groupBy(F.pmod("term", F.lit(_SLOTS)).cast("int").alias("slot")).agg(F.least(F.max("texts"), F.lit(_MOST)).cast("int").alias("most")).toArrow()
+    most[near_most["slot"].to_numpy()] = near_most["most"].to_numpy()
+    counts = rows.select("text").mapInArrow(_words_held(docs.sparkSession.sparkContext.broadcast(most), disclosure), "term long, context long, texts long")
+    counts = counts.groupBy("term", "context").agg(F.sum("texts").alias("texts"))
+    held = counts.groupBy("term").agg(F.sum("texts").alias("held"), F.count("*").alias("seen"))
+    enough = (F.col("texts") >= F.col("held") * disclosure) & (F.col("contexts") >= (F.col("seen") + 0.5) * disclosure)
+    telling = together.join(held, "term").where(enough).select("entity", "term")
     told = around.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
     places = F.filter("places", lambda p: F.array_contains("terms", p["term"]))
     terms = F.transform(places, lambda p: F.struct(F.lit("term").alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
@@ -202,8 +204,13 @@ def _hash(text: str) -> int:
     return int(hashing.span_hashes(sums, np.array([0]), np.array([len(data)])).view(np.int64)[0])
 
 
-def _words_held(slots):
-    """How many texts hold each word; with ``slots``, each word of these in each of its surroundings."""
+def _words_held(most, disclosure: float):
+    """How many texts hold each word near an entity, in each of its surroundings.
+
+    ``most`` tells by slot how many texts have such a word near one and the same
+    entity. Where some texts alone hold a word too often for that to be the share
+    ``disclosure``, its surroundings no longer matter and are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,11 +218,10 @@ def _words_held(slots):
             for a, b in hashing.runs(texts):
                 words = _Words(texts[a:b], [base_spans(t) for t in texts[a:b]])
                 term, context = words.term[words.distinct], words.context[words.distinct]
-                if slots is None:
-                    context = np.zeros_like(term)
-                else:
-                    kept = slots.value[term % np.uint64(_SLOTS)]
-                    term, context = term[kept], context[kept]
+                near = most.value[term % np.uint64(_SLOTS)]
+                term, context, near = term[near > 0], context[near > 0], near[near > 0]
+                _, place, held = np.unique(term, return_inverse=True, return_counts=True)
+                context = np.where((near < held[place] * disclosure) & (near < _MOST), np.uint64(0), context)
                 _, first, held = np.unique(hashing.mix(term + hashing.mix(context)), return_index=True, return_counts=True)
                 columns = [term[first].view(np.int64), context[first].view(np.int64), held.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["term", "context", "texts"])
