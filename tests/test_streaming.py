@@ -137,3 +137,18 @@ def test_empty_feed_gives_empty_tables(spark, tmp_path):
     for name, stream in (("current", deltas.stream_current_prices), ("changes", deltas.stream_price_changes)):
         found = stream(spark, str(tmp_path / "landing"), str(tmp_path / name), str(tmp_path / f"{name}_checkpoint"))
         assert found.columns and found.count() == 0
+
+
+def test_state_and_listing_take_a_few_tasks_per_core(spark, tmp_path):
+    settings = {name: spark.conf.get(name) for name in (deltas.SHUFFLE_PARTITIONS, deltas.LISTING_TASKS)}
+    many = 4 * spark.sparkContext.defaultParallelism + 3
+    land(spark, FILES, tmp_path / "land")
+    spark.conf.set(deltas.SHUFFLE_PARTITIONS, many)
+    try:
+        deltas.stream_current_prices(spark, str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "c"))
+        assert spark.conf.get(deltas.SHUFFLE_PARTITIONS) == str(many)
+        assert spark.conf.get(deltas.LISTING_TASKS) == settings[deltas.LISTING_TASKS]
+    finally:
+        spark.conf.set(deltas.SHUFFLE_PARTITIONS, settings[deltas.SHUFFLE_PARTITIONS])
+    parts = [p for p in (tmp_path / "c/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == many - 3
