@@ -182,8 +182,11 @@ def load_quality_by_load(raw_prices: DataFrame, staged_stations: DataFrame, fuel
 def duplicate_price_rows(raw_prices: DataFrame) -> DataFrame:
     """Raw price rows identical in every column that occur more than once."""
     cols = ["stationcode", "fueltype", "price", "lastupdated", "loaded_at"]
+    # Most rows are there once, so counting before equal rows meet would save no
+    # rows, but hold most of a file in a task's memory.
     return (
-        raw_prices.groupBy(*cols)
+        raw_prices.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
