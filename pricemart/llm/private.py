@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -37,10 +38,9 @@ _LETTER = hashing.char_class(inside=bytes(range(97, 123)) + bytes(range(128, 256
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 #: A word's surroundings are this many words on either side.
 _AROUND = 2
-#: Words are told apart by this many slots where a few too many do no harm.
-_SLOTS = 1 << 24
-#: Higher counts of texts are not told apart.
-_MOST = (1 << 31) - 1
+#: Sets of words are sent to tasks as bits in so many numbers of 64 bits. Words that
+#: share a bit are taken along, which does no harm.
+_BIT_ROWS = 1 << 20
 
 _SPAN = "struct<kind: string, start: long, end: long>"
 _NEAR = "struct<entity: long, term: long, context: long>"
@@ -104,15 +104,14 @@ def find_private(docs: DataFrame, near: int = 60, disclosure: float = 0.5, doc_i
         return found.select("row", "doc_id", "spans")
     together = around.groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
     together = together.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("texts"))
-    # One pass over all texts counts the documents and surroundings of the words that stand near any entity.
-    most = np.zeros(_SLOTS, dtype=np.int32)
-    near_most = together.groupBy(F.pmod("term", F.lit(_SLOTS)).cast("int").alias("slot")).agg(F.least(F.max("texts"), F.lit(_MOST)).cast("int").alias("most")).toArrow()
-    most[near_most["slot"].to_numpy()] = near_most["most"].to_numpy()
-    counts = rows.select("text").mapInArrow(_words_held(docs.sparkSession.sparkContext.broadcast(most), disclosure), "term long, context long, texts long")
-    counts = counts.groupBy("term", "context").agg(F.sum("texts").alias("texts"))
-    held = counts.groupBy("term").agg(F.sum("texts").alias("held"), F.count("*").alias("seen"))
-    enough = (F.col("texts") >= F.col("held") * disclosure) & (F.col("contexts") >= (F.col("seen") + 0.5) * disclosure)
-    telling = together.join(held, "term").where(enough).select("entity", "term")
+    # Nearly all words are ruled out by the number of texts that hold them. Their surroundings,
+    # of which there are almost as many as words in the corpus, are only compared for the rest.
+    held = rows.select("text").mapInArrow(_texts_held(_send(around)), "term long, texts long")
+    held = held.groupBy("term").agg(F.sum("texts").alias("held"))
+    often = together.join(held, "term").where(F.col("texts") >= F.col("held") * disclosure).checkpoint()
+    seen = rows.select("text").mapInArrow(_surroundings(_send(often)), "term long, context long").distinct()
+    seen = seen.groupBy("term").agg(F.count("*").alias("seen"))
+    telling = often.join(seen, "term").where(F.col("contexts") >= (F.col("seen") + 0.5) * disclosure).select("entity", "term")
     told = around.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
     places = F.filter("places", lambda p: F.array_contains("terms", p["term"]))
     terms = F.transform(places, lambda p: F.struct(F.lit("term").alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
@@ -204,31 +203,54 @@ def _hash(text: str) -> int:
     return int(hashing.span_hashes(sums, np.array([0]), np.array([len(data)])).view(np.int64)[0])
 
 
-def _words_held(most, disclosure: float):
-    """How many texts hold each word near an entity, in each of its surroundings.
+def _send(words: DataFrame) -> Broadcast:
+    """The set of all ``term`` of a table, as bits, for every task."""
+    row, bit = F.shiftright("term", 6).bitwiseAND(F.lit(_BIT_ROWS - 1)), F.expr("shiftleft(1L, cast(term & 63 as int))")
+    found = words.groupBy(row.cast("int").alias("row")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(_BIT_ROWS, dtype=np.int64)
+    bits[found["row"].to_numpy()] = found["bits"].to_numpy()
+    return words.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 
-    ``most`` tells by slot how many texts have such a word near one and the same
-    entity. Where some texts alone hold a word too often for that to be the share
-    ``disclosure``, its surroundings no longer matter and are left out.
-    """
+
+def _among(term: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which words are in a set that ``_send`` sent."""
+    row = (term >> np.uint64(6)) & np.uint64(_BIT_ROWS - 1)
+    return (bits[row] >> (term & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _words_among(batch: pa.RecordBatch, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of a set and their surroundings, once for each text, some texts at a time."""
+    texts = [t or "" for t in batch.column(0).to_pylist()]
+    for a, b in hashing.runs(texts):
+        words = _Words(texts[a:b], [base_spans(t) for t in texts[a:b]])
+        chosen = words.distinct[_among(words.term[words.distinct], bits)]
+        yield words.term[chosen], words.context[chosen]
+
+
+def _texts_held(sent: Broadcast):
+    """How many texts hold each word of a set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            for a, b in hashing.runs(texts):
-                words = _Words(texts[a:b], [base_spans(t) for t in texts[a:b]])
-                term, context = words.term[words.distinct], words.context[words.distinct]
-                near = most.value[term % np.uint64(_SLOTS)]
-                term, context, near = term[near > 0], context[near > 0], near[near > 0]
-                _, place, held = np.unique(term, return_inverse=True, return_counts=True)
-                context = np.where((near < held[place] * disclosure) & (near < _MOST), np.uint64(0), context)
-                _, first, held = np.unique(hashing.mix(term + hashing.mix(context)), return_index=True, return_counts=True)
-                columns = [term[first].view(np.int64), context[first].view(np.int64), held.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["term", "context", "texts"])
+            for term, _ in _words_among(batch, sent.value):
+                term, texts = np.unique(term, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(texts)], names=["term", "texts"])
 
     return count
 
 
+def _surroundings(sent: Broadcast):
+    """The surroundings of each word of a set."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for term, context in _words_among(batch, sent.value):
+                columns = [pa.array(term.view(np.int64)), pa.array(context.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["term", "context"])
+
+    return find
+
+
 def redact(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
     """The text with each span replaced by its kind; overlapping spans become one."""
     if not text or not spans:

@@ -224,6 +224,15 @@ def test_words_that_disclose_a_person(spark):
     assert all(cleaned[i] == texts[i] for i in range(52, 252))
 
 
+def test_only_words_that_few_texts_hold_are_compared_by_surroundings(spark, monkeypatch):
+    # The name and the number are made up.
+    texts = ["people call quastenberg on +1 (017) 555-7713 again"] + [f"people {i} call again" for i in range(20)]
+    sent, send = [], private._send
+    monkeypatch.setattr(private, "_send", lambda words: sent.append(words.select("term").distinct().count()) or send(words))
+    private.find_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sent == [4, 1]
+
+
 def test_language(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language.fit_letters(docs.where("doc_id % 2 = 0"))
