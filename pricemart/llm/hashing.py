@@ -17,7 +17,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
 
 #: Texts are processed in runs of about this many bytes, which bounds the arrays.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:

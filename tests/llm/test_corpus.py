@@ -6,13 +6,14 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricemart.llm import decontaminate, language, lengths, licences, mixing, neighbours, phrases, private, repeats, similar
+from pricemart.llm import decontaminate, hashing, language, lengths, licences, mixing, neighbours, phrases, private, repeats, similar
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 
@@ -289,3 +290,15 @@ def test_every_source_has_slots_however_many_there_are():
     shares = mixing.cycle_shares({str(n): 1.0 + n % 3 for n in range(12_000)})
     assert min(shares.values()) >= 1 and sum(shares.values()) == 12_000 * mixing.SOURCE_SLOTS
     assert len(mixing.schedule(shares)) == sum(shares.values())
+
+
+def test_words_of_many_texts_take_little_memory():
+    texts = [f"invented words of text {i} " * 40 for i in range(4_000)]
+    tracemalloc.start()
+    try:
+        for a, b in hashing.runs(texts):
+            private._Words(texts[a:b], [[] for _ in texts[a:b]])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 << 20
