@@ -2,7 +2,45 @@
 
 from __future__ import annotations
 
-from pricemart import jobs
+import datetime as dt
+from decimal import Decimal
+
+from pricemart import jobs, schemas
+from pricemart.plans import requests, staging
+
+
+def test_location_answers_are_ranked_where_they_are_found(spark):
+    # Stations, prices and requests are made up for the test.
+    first, second = dt.datetime(2026, 8, 7, 1), dt.datetime(2026, 8, 8, 1)
+    place = ("1 First St, SYDNEY NSW 2000", "-33.8688", "151.2093")
+    stations = [("S1", "1001", "Tern", "B1", name, *place, at) for name, at in (("Zulu", first), ("Alpha", first), ("Zulu", second))]
+    stations.append(("S2", "1002", "Kite", "B2", "Bravo", *place, second))
+    prices = [(code, "U91", Decimal(cents), "07/08/2026 02:00:00", dt.datetime(2026, 8, 7, 3)) for code, cents in (("1001", "180.0"), ("1002", "170.0"))]
+    asked = [
+        (n, at, "location", None, "U91", None, None, None, where, "price", ascending)
+        for n, at, where, ascending in (
+            (1, dt.datetime(2026, 8, 7, 12), "2000", "true"),
+            (2, dt.datetime(2026, 8, 8, 12), "Sydney", "true"),
+            (3, dt.datetime(2026, 8, 8, 12), "2000", "false"),
+        )
+    ]
+    found = requests.answer_location_requests(
+        spark.createDataFrame(asked, schemas.TABLES["price_requests"]),
+        staging.stage_prices(spark.createDataFrame(prices, schemas.TABLES["price_loads"])),
+        spark.createDataFrame(stations, schemas.TABLES["station_loads"]),
+    )
+    assert sorted((r.request_id, r.position, r.station_code) for r in found.collect()) == [
+        (1, 1, "1001"),
+        (1, 2, "1001"),
+        (2, 1, "1002"),
+        (2, 2, "1001"),
+        (3, 1, "1001"),
+        (3, 2, "1002"),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    plan = plan[plan.rindex("Final Plan") if "Final Plan" in plan else 0 :]
+    ranking = plan[plan.index("Window") : plan.index("Join")]
+    assert "Exchange" not in ranking
 
 
 def test_both_orders_of_nearby_answers_share_one_timeline(spark, table_root):
