@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import cents_to_dollars, haversine_km, postcode_of, suburb_of
 from pricemart.functions.geo import EARTH_RADIUS_KM
-from pricemart.operators.latest import latest_per_key
+from pricemart.operators.latest import latest_price_per_key
 from pricemart.plans.staging import STAGE_PRICES_SQL, STAGE_STATIONS_SQL, valid_prices
 
 CURRENT_COLUMNS = ["station_code", "fuel_type", "price", "price_per_litre_aud", "last_updated"]
@@ -25,7 +25,7 @@ def current_prices(staged_prices: DataFrame) -> DataFrame:
     No station join, so unknown codes stay; NULL codes and fuels form their
     own groups. On equal times the higher price wins.
     """
-    latest = latest_per_key(valid_prices(staged_prices), ["station_code", "fuel_type"], ["last_updated", "price"])
+    latest = latest_price_per_key(valid_prices(staged_prices), ["station_code", "fuel_type"])
     return latest.select(
         "station_code", "fuel_type", "price", cents_to_dollars("price").alias("price_per_litre_aud"), "last_updated"
     )
